@@ -15,8 +15,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="cartwheel-test-")
     session = get_session("local[*]", "cartwheel-tests", shuffle_partitions=8,
                           conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
