@@ -642,3 +642,72 @@ def successful_booking_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort_retention(Tables(spark, root).bookings)
+
+
+# --- approximate reports for very large logs -----------------------------------------------
+
+def approx_monthly_active_shoppers(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct shoppers with a successful booking per month by HyperLogLog++ (relative
+    standard deviation ``rsd``); repeated booking rows need no dedup for a distinct count."""
+    ok = bookings.where(is_success() & F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    return ok.groupBy(month_start("created_at").alias("month")).agg(
+        F.approx_count_distinct("customer_id", rsd).alias("approx_shoppers"))
+
+
+def approx_top_searches(click_stream: DataFrame, threshold: float = 0.0075) -> DataFrame:
+    """Search terms holding more than ``threshold`` of all searches (between the 0.5% floor and
+    the 1% guarantee). Counts are combined map-side, so only distinct terms are shuffled, and
+    they are exact, which is within any approximation bound."""
+    searches = search_terms(unique_events(click_stream))
+    counts = searches.groupBy("term").agg(F.count(F.lit(1)).alias("approx_n"))
+    total = scalar(searches, F.count(F.lit(1)))
+    return counts.where(F.col("approx_n") > total * threshold)
+
+
+def approx_monthly_active_shoppers_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_monthly_active_shoppers(Tables(spark, root).bookings)
+
+
+def approx_top_searches_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_top_searches(Tables(spark, root).click_stream)
+
+
+# --- booking line table --------------------------------------------------------------------
+
+def booking_lines(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines, quarantine): one row per listed item of each booking, and the bookings whose
+    product list could not be parsed, with a reason. Law: rows per booking = list length."""
+    b = unique_bookings(bookings).withColumn("_items", booking_items("product_metadata"))
+    bad = (b.where(F.col("_items").isNull())
+           .select("booking_id", "product_metadata",
+                   F.lit("product_metadata is not a list of product dicts").alias("reason")))
+    keep = ["booking_id", "customer_id", "session_id", "created_at", "payment_status", "promo_code"]
+    lines = (b.select(*keep, F.posexplode("_items").alias("_pos", "_item"))
+             .select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
+                     F.col("_item.product_id").alias("product_id"), F.col("_item.quantity").alias("quantity"),
+                     F.col("_item.item_price").alias("item_price"))
+             .withColumn("line_amount", F.col("quantity").cast("long") * F.col("item_price")))
+    return lines, bad
+
+
+BOOKING_LINES_EXPLODE_SQL = """
+with b as (select distinct on (booking_id) * from bookings),
+l as (select booking_id, customer_id, session_id, created_at, payment_status, promo_code,
+             unnest(generate_series(1, len(items))) as position, unnest(items) as item
+      from (select *, from_json(replace(replace(product_metadata, '''', '"'), 'None', 'null'),
+              '[{"product_id":"BIGINT","quantity":"INTEGER","item_price":"BIGINT"}]') as items from b))
+select booking_id, cast(position as integer) as position, customer_id, session_id, created_at, payment_status,
+       promo_code, item.product_id as product_id, item.quantity as quantity, item.item_price as item_price,
+       item.quantity * item.item_price as line_amount
+from l
+"""
+
+
+def booking_lines_explode_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the booking line table and the quarantine of unparsable bookings; return the lines."""
+    from cartwheel.session import job_dir
+    out = job_dir(spark, "booking_lines", root)
+    lines, bad = booking_lines(Tables(spark, root).bookings)
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    lines.write.mode("overwrite").parquet(f"{out}/booking_lines")
+    return spark.read.parquet(f"{out}/booking_lines")

@@ -30,3 +30,24 @@ CASES = [
 def test_fashion_report_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_booking_lines_match_sql_and_list_lengths(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(fashion.booking_lines_explode_job(spark, root), root, fashion.BOOKING_LINES_EXPLODE_SQL)
+
+
+def test_unparsable_lists_are_quarantined(spark):
+    # made-up product lists: a valid one, a bare None quantity, an empty list and broken text
+    rows = [("a", "[{'product_id': 1, 'quantity': 2, 'item_price': 10}]"),
+            ("b", "[{'product_id': 2, 'quantity': None, 'item_price': 5}, {'product_id': 3, 'quantity': 1, 'item_price': 7}]"),
+            ("c", "[]"), ("d", "not a list")]
+    df = spark.createDataFrame(rows, "booking_id string, product_metadata string").selectExpr(
+        "booking_id", "cast(1 as bigint) as customer_id", "'s' as session_id",
+        "cast(null as timestamp_ntz) as created_at", "'Success' as payment_status",
+        "cast(null as string) as promo_code", "product_metadata")
+    lines, bad = fashion.booking_lines(df)
+    got = sorted((r.booking_id, r.position, r.quantity, r.line_amount) for r in lines.collect())
+    assert got == [("a", 1, 2, 20), ("b", 1, None, None), ("b", 2, 1, 7)]
+    assert [r.booking_id for r in bad.collect()] == ["d"]
