@@ -24,7 +24,7 @@ from cartwheel.functions.expressions import (MONTH_DAYS, YEAR_DAYS, elapsed_seco
                                              floor_days)
 from cartwheel.functions.literals import booking_items
 from cartwheel.operators.relational import group_mode, keep_first
-from cartwheel.plans.fashion import EVENT_NAMES, explode_items, is_success, unique_bookings, unique_events
+from cartwheel.plans.fashion import EVENT_NAMES, explode_items, is_success
 from cartwheel.sources.tables import Tables
 
 KEYS = ["snapshot", "period"]
@@ -103,14 +103,19 @@ def tag_windows(df: DataFrame, ts: str, windows) -> DataFrame:
 
 
 def window_bookings(bookings: DataFrame, windows) -> DataFrame:
-    b = unique_bookings(bookings).where(F.col("customer_id").isNotNull())
-    return tag_windows(b, "created_at", windows)
+    """Bookings with a customer, tagged with their windows. Repeated rows are kept here: the
+    window filter reaches the Parquet scan, and only sums and counts need ``unique_in_window``."""
+    return tag_windows(bookings.where(F.col("customer_id").isNotNull()), "created_at", windows)
+
+
+def unique_in_window(wb: DataFrame) -> DataFrame:
+    return wb.dropDuplicates(["booking_id", *KEYS])
 
 
 def window_events(click_stream: DataFrame, windows) -> DataFrame:
-    ev = unique_events(click_stream).select("event_id", "session_id", "event_name", "event_time",
-                                            "traffic_source")
-    return tag_windows(ev, "event_time", windows)
+    """Events tagged with their windows, one row per (event, window)."""
+    ev = click_stream.select("event_id", "session_id", "event_name", "event_time", "traffic_source")
+    return tag_windows(ev, "event_time", windows).dropDuplicates(["event_id", *KEYS])
 
 
 def window_sessions(wb: DataFrame) -> DataFrame:
@@ -119,26 +124,26 @@ def window_sessions(wb: DataFrame) -> DataFrame:
             .select(*KEYS, "customer_id", "session_id").distinct())
 
 
-# --- features ------------------------------------------------------------------------------
-
-def session_features(wb: DataFrame, we: DataFrame) -> DataFrame:
-    """tot_session and tot_time_spent (exact seconds between first and last event per session)."""
-    spans = we.groupBy(*KEYS, "session_id").agg(
-        elapsed_seconds(F.min("event_time"), F.max("event_time")).alias("span"))
-    return (window_sessions(wb).join(spans, [*KEYS, "session_id"], "left")
-            .groupBy(*KEYS, "customer_id")
-            .agg(F.count(F.lit(1)).alias("tot_session"),
-                 F.sum(F.coalesce("span", F.lit(0.0))).alias("tot_time_spent")))
+def session_table(we: DataFrame) -> DataFrame:
+    """Everything the features need from events, per (window, session), in one aggregation:
+    span in exact seconds, a count per event name, and the source of the first event."""
+    return we.groupBy(*KEYS, "session_id").agg(
+        elapsed_seconds(F.min("event_time"), F.max("event_time")).alias("span"),
+        *[F.count_if(F.col("event_name") == n).alias(f"tot_{n.lower()}") for n in EVENT_NAMES],
+        F.min_by("traffic_source", F.struct("event_time", "event_id")).alias("src"))
 
 
-def event_counts(wb: DataFrame, we: DataFrame, names: Sequence[str] = EVENT_NAMES) -> DataFrame:
-    """tot_<event> for each event name over the shopper's booking sessions."""
-    cols = [f"tot_{n.lower()}" for n in names]
-    per_session = we.groupBy(*KEYS, "session_id").agg(
-        *[F.count_if(F.col("event_name") == n).alias(c) for n, c in zip(names, cols)])
-    return (window_sessions(wb).join(per_session, [*KEYS, "session_id"], "left")
-            .groupBy(*KEYS, "customer_id")
-            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols]))
+def session_features(wb: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per shopper: tot_session, tot_time_spent, tot_<event> and fav_traffic_source, from the
+    shopper's booking sessions joined to the per-session table (one aggregation)."""
+    counts = [f"tot_{n.lower()}" for n in EVENT_NAMES]
+    joined = window_sessions(wb).join(sessions, [*KEYS, "session_id"], "left")
+    return joined.groupBy(*KEYS, "customer_id").agg(
+        F.count(F.lit(1)).alias("tot_session"),
+        F.sum(F.coalesce("span", F.lit(0.0))).alias("tot_time_spent"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        # two possible sources, so the mode's per-group state is tiny
+        F.mode("src", deterministic=True).alias("fav_traffic_source"))
 
 
 def booking_quantity(c: str = "product_metadata") -> Column:
@@ -148,10 +153,11 @@ def booking_quantity(c: str = "product_metadata") -> Column:
 
 
 def spend_features(wb: DataFrame) -> DataFrame:
-    """Sums, means and sample deviations of amount, quantity, discount and fee over successes."""
-    ok = wb.where(is_success()).select(
-        *KEYS, "customer_id", F.col("total_amount").alias("amount"), booking_quantity().alias("quantity"),
-        "promo_amount", "shipment_fee", "promo_code",
+    """Sums, means and sample deviations of amount, quantity, discount and fee over successes,
+    plus the shopper's last successful booking time (``last``)."""
+    ok = unique_in_window(wb.where(is_success())).select(
+        *KEYS, "customer_id", "created_at", F.col("total_amount").alias("amount"),
+        booking_quantity().alias("quantity"), "promo_amount", "shipment_fee", "promo_code",
         floor_days("created_at", "shipment_date_limit").alias("shipment_days"))
     aggs = []
     for x in ["amount", "quantity", "promo_amount", "shipment_fee"]:
@@ -159,34 +165,34 @@ def spend_features(wb: DataFrame) -> DataFrame:
         aggs += [total.alias(f"tot_{x}"), F.avg(x).alias(f"avg_{x}"), F.stddev_samp(x).alias(f"std_{x}")]
     aggs += [F.avg("shipment_days").alias("avg_shipment_time"),
              F.count("promo_code").alias("num_promo_code_used"),
-             F.count_if(F.col("shipment_fee") == 0).alias("num_0_shipment_fee")]
+             F.count_if(F.col("shipment_fee") == 0).alias("num_0_shipment_fee"),
+             F.max("created_at").alias("last")]
     return ok.groupBy(*KEYS, "customer_id").agg(*aggs)
 
 
-def favourites(wb: DataFrame, we: DataFrame) -> DataFrame:
-    """Most used payment method over orders and most common traffic source over sessions."""
-    orders = keep_first(wb.select(*KEYS, "customer_id", "created_at", "booking_id", "payment_method"),
-                        [*KEYS, "customer_id", "created_at"], ["booking_id"])
-    pay = group_mode(orders, [*KEYS, "customer_id"], "payment_method", "fav_payment_method")
-    source = we.groupBy(*KEYS, "session_id").agg(
-        F.min_by("traffic_source", F.struct("event_time", "event_id")).alias("src"))
-    sess = window_sessions(wb).join(source, [*KEYS, "session_id"])
-    src = group_mode(sess, [*KEYS, "customer_id"], "src", "fav_traffic_source")
-    base = wb.select(*KEYS, "customer_id").distinct()
-    return base.join(pay, [*KEYS, "customer_id"], "left").join(src, [*KEYS, "customer_id"], "left")
+def window_top(wb: DataFrame) -> DataFrame:
+    """Latest successful booking per window; a maximum needs no dedup, and the result has one
+    row per requested window, so it is broadcast."""
+    return F.broadcast(wb.where(is_success()).groupBy(*KEYS).agg(F.max("created_at").alias("top")))
 
 
-def recency(wb: DataFrame) -> DataFrame:
+def recency(wb: DataFrame, spend: DataFrame | None = None) -> DataFrame:
     """Days from the shopper's last success to the window's last success."""
-    ok = wb.where(is_success())
-    last = ok.groupBy(*KEYS, "customer_id").agg(F.max("created_at").alias("last"))
-    # one row per window: bounded by the number of windows requested
-    top = F.broadcast(ok.groupBy(*KEYS).agg(F.max("created_at").alias("top")))
-    return last.join(top, KEYS).select(*KEYS, "customer_id", floor_days("last", "top").alias("recency"))
+    last = (spend if spend is not None else
+            wb.where(is_success()).groupBy(*KEYS, "customer_id").agg(F.max("created_at").alias("last")))
+    return last.join(window_top(wb), KEYS).select(*KEYS, "customer_id", floor_days("last", "top").alias("recency"))
+
+
+def favourite_payment(wb: DataFrame) -> DataFrame:
+    """Most used payment method over orders (one per distinct created_at, smallest booking_id)."""
+    orders = keep_first(wb.select(*KEYS, "customer_id", "created_at", "booking_id", "payment_method"),
+                        [*KEYS, "customer_id", "created_at"], ["booking_id"])
+    return group_mode(orders, [*KEYS, "customer_id"], "payment_method", "fav_payment_method")
 
 
 def distinct_products(wb: DataFrame, styles: DataFrame) -> DataFrame:
-    """Distinct (colour, year, name) bought successfully; unknown or unnamed products ignored."""
+    """Distinct (colour, year, name) bought successfully; unknown or unnamed products ignored.
+    A distinct count is unaffected by repeated rows, so no dedup pass is needed."""
     lines = explode_items(wb.where(is_success()), [*KEYS, "customer_id"])
     info = (styles.where(F.col("product_display_name").isNotNull())
             .select(F.col("id").cast("long").alias("product_id"), "base_colour", "year", "product_display_name"))
@@ -203,19 +209,27 @@ FEATURE_COLUMNS = (["tot_session", "tot_time_spent"] + [f"tot_{n.lower()}" for n
                       "n_distinct_products"])
 
 
+def _base(wb: DataFrame) -> DataFrame:
+    return wb.select(*KEYS, "customer_id").distinct()
+
+
 def window_features(bookings: DataFrame, click_stream: DataFrame, styles: DataFrame, windows) -> DataFrame:
     """All per-window features keyed by (snapshot, period, customer_id); one row per shopper
-    with a booking in the window."""
+    with a booking in the window. Events are scanned, deduplicated and aggregated once."""
     wb = window_bookings(bookings, windows)
-    we = window_events(click_stream, windows)
+    sessions = session_table(window_events(click_stream, windows))
+    spend = spend_features(wb)
     k = [*KEYS, "customer_id"]
-    base = wb.select(*k).distinct()
-    out = (base.join(session_features(wb, we), k, "left")
-           .join(event_counts(wb, we), k, "left")
-           .join(spend_features(wb), k, "left")
-           .join(favourites(wb, we).drop("dummy"), k, "left")
-           .join(recency(wb), k, "left")
+    out = (_base(wb).join(session_features(wb, sessions), k, "left")
+           .join(spend.drop("last"), k, "left")
+           .join(favourite_payment(wb), k, "left")
+           .join(recency(wb, spend), k, "left")
            .join(distinct_products(wb, styles), k, "left"))
+    out = out.withColumn("tot_session", F.coalesce("tot_session", F.lit(0)).cast("long")) \
+        .withColumn("tot_time_spent", F.coalesce("tot_time_spent", F.lit(0.0)))
+    for n in EVENT_NAMES:
+        c = f"tot_{n.lower()}"
+        out = out.withColumn(c, F.coalesce(c, F.lit(0)).cast("long"))
     return out.select(*k, *FEATURE_COLUMNS)
 
 
@@ -227,23 +241,37 @@ def _one_window(start, end):
     return [(as_date(end).isoformat(), 1, as_date(start), as_date(end))]
 
 
-def churn_session_features(bookings, click_stream, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def _window_session_features(bookings, click_stream, start, end) -> DataFrame:
     w = _one_window(start, end)
-    return _single(session_features(window_bookings(bookings, w), window_events(click_stream, w)))
+    wb = window_bookings(bookings, w)
+    feats = session_features(wb, session_table(window_events(click_stream, w)))
+    return _base(wb).join(feats, [*KEYS, "customer_id"], "left")
+
+
+def churn_session_features(bookings, click_stream, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    f = _window_session_features(bookings, click_stream, start, end)
+    return f.select("customer_id", F.coalesce("tot_session", F.lit(0)).cast("long").alias("tot_session"),
+                    F.coalesce("tot_time_spent", F.lit(0.0)).alias("tot_time_spent"))
 
 
 def churn_event_counts(bookings, click_stream, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    w = _one_window(start, end)
-    return _single(event_counts(window_bookings(bookings, w), window_events(click_stream, w)))
+    f = _window_session_features(bookings, click_stream, start, end)
+    return f.select("customer_id", *[F.coalesce(f"tot_{n.lower()}", F.lit(0)).cast("long").alias(f"tot_{n.lower()}")
+                                     for n in EVENT_NAMES])
 
 
 def churn_spend_features(bookings, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return _single(spend_features(window_bookings(bookings, _one_window(start, end))))
+    return _single(spend_features(window_bookings(bookings, _one_window(start, end))).drop("last"))
 
 
 def churn_favourites(bookings, click_stream, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     w = _one_window(start, end)
-    return _single(favourites(window_bookings(bookings, w), window_events(click_stream, w)))
+    wb = window_bookings(bookings, w)
+    src = session_features(wb, session_table(window_events(click_stream, w))).select(
+        *KEYS, "customer_id", "fav_traffic_source")
+    k = [*KEYS, "customer_id"]
+    out = _base(wb).join(favourite_payment(wb), k, "left").join(src, k, "left")
+    return out.select("customer_id", "fav_payment_method", "fav_traffic_source")
 
 
 def churn_recency(bookings, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -281,7 +309,8 @@ def labels(bookings: DataFrame, snapshots: Sequence[tuple], parts: int = 1) -> D
     windows = snapshot_windows(snapshots, parts)
     label_windows = [(as_date(e).isoformat(), 0, as_date(e), next_month_start(as_date(e)))
                      for _, e in snapshots]
-    ok = unique_bookings(bookings).where(F.col("customer_id").isNotNull() & is_success())
+    # eligibility and returns are "any success in a window": repeated rows need no dedup pass
+    ok = bookings.where(F.col("customer_id").isNotNull() & is_success())
     tagged = tag_windows(ok.select("customer_id", "created_at"), "created_at", windows + label_windows)
     per = tagged.groupBy("snapshot", "customer_id").agg(
         F.count_distinct(F.when(F.col("period") > 0, F.col("period"))).alias("_windows"),

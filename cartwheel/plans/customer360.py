@@ -356,15 +356,21 @@ from f where year in (2017, 2018) group by 1
 # --- jobs over a folder of tables ----------------------------------------------------------
 
 def facts_from(spark: SparkSession, root: str) -> DataFrame:
+    """Build the order fact table once, write it below the shared folder and read it back.
+
+    Every per-buyer report aggregates the facts and also needs a scalar over them (the latest
+    purchase); reading a written table keeps the five child reductions and joins to one run.
+    """
     t = Tables(spark, root)
-    return order_facts(t.mp_orders, t.mp_order_items, t.mp_payments, t.mp_reviews, t.mp_products)
+    path = f"{job_dir(spark, 'order_facts', root)}/order_facts"
+    order_facts(t.mp_orders, t.mp_order_items, t.mp_payments, t.mp_reviews, t.mp_products) \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def order_facts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build the order fact table, write it below the shared folder and read it back."""
-    path = f"{job_dir(spark, 'order_facts', root)}/order_facts"
-    facts_from(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The order fact table, written below the shared folder."""
+    return facts_from(spark, root)
 
 
 def customer_360_profile_job(spark: SparkSession, root: str) -> DataFrame:

@@ -33,12 +33,15 @@ REFERENCE_DATE = dt.date(2022, 8, 1)
 
 # --- shared preparation --------------------------------------------------------------------
 
-def unique_events(click_stream: DataFrame) -> DataFrame:
-    return drop_copies(click_stream, ["event_id"])
+def unique_events(click_stream: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per event_id. ``where`` is applied first: copies are identical rows, so
+    filtering before the dedup is equivalent and lets the filter reach the Parquet scan."""
+    return drop_copies(click_stream if where is None else click_stream.where(where), ["event_id"])
 
 
-def unique_bookings(bookings: DataFrame) -> DataFrame:
-    return drop_copies(bookings, ["booking_id"])
+def unique_bookings(bookings: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per booking_id, with ``where`` applied before the dedup (see ``unique_events``)."""
+    return drop_copies(bookings if where is None else bookings.where(where), ["booking_id"])
 
 
 def is_success(c: str = "payment_status") -> Column:
@@ -71,9 +74,9 @@ def age_band(age: str | Column) -> Column:
     return F.when(a < 15, "<15").when((a >= 15) & (a <= 35), "15-35").otherwise(">35")
 
 
-def search_terms(events: DataFrame) -> DataFrame:
-    """Search events with their typed term, exactly as typed."""
-    return (events.where(F.col("event_name") == "SEARCH")
+def search_terms(click_stream: DataFrame) -> DataFrame:
+    """Search events (one per event_id) with their typed term, exactly as typed."""
+    return (unique_events(click_stream, F.col("event_name") == "SEARCH")
             .select("event_id", "event_time",
                     metadata_field("event_metadata", "search_keywords").alias("term"))
             .where(F.col("term").isNotNull()))
@@ -83,7 +86,7 @@ def search_terms(events: DataFrame) -> DataFrame:
 
 def event_mix(click_stream: DataFrame) -> DataFrame:
     """Events and shares per type, per traffic source, and per type within source."""
-    ev = unique_events(click_stream).where(F.col("event_name").isNotNull()
+    ev = unique_events(click_stream, F.col("event_name").isNotNull()
                                            & F.col("traffic_source").isNotNull())
     pair = ev.groupBy("traffic_source", "event_name").agg(F.count(F.lit(1)).alias("n")).cache()
     by_type = (pair.groupBy("event_name").agg(F.sum("n").alias("n"))
@@ -118,13 +121,13 @@ def like_for_like_counts(click_stream: DataFrame, shoppers: DataFrame, bookings:
                          months: Sequence[int] = tuple(range(1, 8))) -> DataFrame:
     """Yearly counts over the same months of each year: events, new shoppers, successful bookings."""
     months = list(months)
-    ev = (unique_events(click_stream).where(F.month("event_time").isin(months))
+    ev = (unique_events(click_stream, F.month("event_time").isin(months))
           .groupBy(F.year("event_time").alias("year")).agg(F.count(F.lit(1)).alias("n"))
           .select(F.lit("events").alias("measure"), "year", "n"))
     new = (shoppers.where(F.month("first_join_date").isin(months))
            .groupBy(F.year("first_join_date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
            .select(F.lit("new_shoppers").alias("measure"), "year", "n"))
-    bk = (unique_bookings(bookings).where(is_success() & F.month("created_at").isin(months))
+    bk = (unique_bookings(bookings, is_success() & F.month("created_at").isin(months))
           .groupBy(F.year("created_at").alias("year")).agg(F.count(F.lit(1)).alias("n"))
           .select(F.lit("successful_bookings").alias("measure"), "year", "n"))
     return ev.unionByName(new).unionByName(bk).where(F.col("n") > 0)
@@ -144,7 +147,7 @@ where payment_status = 'Success' and month(created_at) between 1 and 7 group by
 
 def top_searches(click_stream: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent search terms, ties broken by term."""
-    counts = (search_terms(unique_events(click_stream))
+    counts = (search_terms(click_stream)
               .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     ranked = top_k(counts, [F.col("n").desc(), F.col("term").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "term", "n")
@@ -166,7 +169,7 @@ from c order by n desc, term limit 10
 
 def top_search_trend(click_stream: DataFrame, k: int = 3) -> DataFrame:
     """Yearly counts of the overall top ``k`` search terms."""
-    searches = search_terms(unique_events(click_stream))
+    searches = search_terms(click_stream)
     counts = searches.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(k).select("term")
     return (searches.join(F.broadcast(top), "term", "left_semi")  # k rows by construction
@@ -189,7 +192,7 @@ def _session_event_counts(events: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def event_reach(click_stream: DataFrame, bookings: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per event type: events, share, distinct shoppers reached and their share of all shoppers."""
-    ev = unique_events(click_stream).where(F.col("event_name").isNotNull())
+    ev = unique_events(click_stream, F.col("event_name").isNotNull())
     per_type = ev.groupBy("event_name").agg(F.count(F.lit(1)).alias("n"))
     session_types = ev.select("session_id", "event_name").distinct()
     owners = session_owners(bookings)
@@ -219,7 +222,8 @@ from e left join r on r.event_name = e.event_name group by e.event_name
 def checkout_rate(click_stream: DataFrame, bookings: DataFrame, shoppers: DataFrame,
                   by: str = "gender") -> DataFrame:
     """Booking events per add-to-cart event by a shopper attribute; idle shoppers count as 0."""
-    per_session = _session_event_counts(unique_events(click_stream), ["ADD_TO_CART", "BOOKING"])
+    per_session = _session_event_counts(
+        unique_events(click_stream, F.col("event_name").isin("ADD_TO_CART", "BOOKING")), ["ADD_TO_CART", "BOOKING"])
     per_customer = (session_owners(bookings).join(per_session, "session_id")
                     .groupBy("customer_id")
                     .agg(F.sum("add_to_cart").alias("add_to_cart"), F.sum("booking").alias("booking")))
@@ -311,8 +315,8 @@ CATALOGUE_MIX_SQL = "\nunion all\n".join(
 
 def monthly_active_buyers(bookings: DataFrame, since: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
     """Per month from ``since``: shoppers with a successful booking, and those using a promo."""
-    ok = (unique_bookings(bookings)
-          .where(F.col("customer_id").isNotNull() & is_success() & (F.col("created_at") >= F.lit(since)))
+    # grouped per (month, shopper) with max(promo): repeated rows need no dedup pass
+    ok = (bookings.where(F.col("customer_id").isNotNull() & is_success() & (F.col("created_at") >= F.lit(since)))
           .select(month_start("created_at").alias("month"), "customer_id",
                   F.col("promo_code").isNotNull().alias("promo")))
     per_customer = ok.groupBy("month", "customer_id").agg(F.max("promo").alias("promo"))
@@ -351,7 +355,7 @@ from b where payment_status is not null group by 2
 
 def promo_performance(bookings: DataFrame) -> DataFrame:
     """Bookings and mean discount per promo code."""
-    return (unique_bookings(bookings).where(F.col("promo_code").isNotNull())
+    return (unique_bookings(bookings, F.col("promo_code").isNotNull())
             .groupBy("promo_code").agg(F.count(F.lit(1)).alias("bookings"),
                                        F.avg("promo_amount").alias("avg_promo_amount")))
 
@@ -365,7 +369,7 @@ from b where promo_code is not null group by 1
 
 def product_units(bookings: DataFrame) -> DataFrame:
     """Units per product over successful bookings."""
-    lines = explode_items(unique_bookings(bookings).where(is_success()), [])
+    lines = explode_items(unique_bookings(bookings, is_success()), [])
     return (lines.where(F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.sum("quantity").alias("units"))
             .where(F.col("units").isNotNull()))
@@ -416,7 +420,7 @@ select cast(floor(epoch_us(shipment_date_limit - created_at) / 86400000000.0) as
 
 def order_seasonality(bookings: DataFrame) -> DataFrame:
     """Successful bookings per month of year, weekday (Monday = 0) and hour."""
-    b = unique_bookings(bookings).where(is_success() & F.col("created_at").isNotNull())
+    b = unique_bookings(bookings, is_success() & F.col("created_at").isNotNull())
     parts = {"month": F.month("created_at"), "weekday": weekday("created_at"), "hour": F.hour("created_at")}
     long = b.select(F.explode(F.array(*[
         F.struct(F.lit(p).alias("part"), e.cast("int").alias("value")) for p, e in parts.items()])).alias("kv")
@@ -435,8 +439,9 @@ union all select 'hour', hour(created_at), count(*) from b group by 2
 
 def promo_seasonality(bookings: DataFrame) -> DataFrame:
     """Per month of year, distinct (shopper, year) pairs that used a promo code."""
-    b = unique_bookings(bookings).where(F.col("promo_code").isNotNull() & F.col("customer_id").isNotNull()
-                                        & F.col("created_at").isNotNull())
+    # distinct (month, shopper, year) triples: repeated booking rows collapse on their own
+    b = bookings.where(F.col("promo_code").isNotNull() & F.col("customer_id").isNotNull()
+                       & F.col("created_at").isNotNull())
     return (b.select(F.month("created_at").alias("month"), "customer_id", F.year("created_at").alias("y"))
             .distinct().groupBy("month").agg(F.count(F.lit(1)).alias("n")))
 
@@ -458,7 +463,7 @@ def keyword_affinity(click_stream: DataFrame, bookings: DataFrame, styles: DataF
                      keyword: str = "Thrift", k: int = 20) -> DataFrame:
     """Top products bought successfully in sessions that mention ``keyword``."""
     sessions = keyword_sessions(click_stream, keyword)
-    b = unique_bookings(bookings).where(is_success()).join(sessions, "session_id", "left_semi")
+    b = unique_bookings(bookings, is_success()).join(sessions, "session_id", "left_semi")
     units = (explode_items(b, []).where(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.sum("quantity").alias("units"))
              .where(F.col("units").isNotNull()))
@@ -485,7 +490,7 @@ def keyword_affinity_by_segment(click_stream: DataFrame, bookings: DataFrame, st
                                 as_of: dt.date = REFERENCE_DATE) -> DataFrame:
     """Top article types bought in keyword sessions per shopper gender and adult flag."""
     sessions = keyword_sessions(click_stream, keyword)
-    b = unique_bookings(bookings).where(is_success()).join(sessions, "session_id", "left_semi")
+    b = unique_bookings(bookings, is_success()).join(sessions, "session_id", "left_semi")
     people = (shoppers.select("customer_id", "gender", age_years("birthdate", as_of).alias("age"))
               .where(F.col("gender").isNotNull() & F.col("age").isNotNull()))
     lines = explode_items(b.where(F.col("customer_id").isNotNull()), ["customer_id"])
@@ -501,7 +506,7 @@ def keyword_affinity_by_segment(click_stream: DataFrame, bookings: DataFrame, st
 
 def successful_booking_lines(bookings: DataFrame, styles: DataFrame) -> DataFrame:
     """Exploded lines of successful bookings with catalogue attributes (left join)."""
-    lines = explode_items(unique_bookings(bookings).where(is_success()),
+    lines = explode_items(unique_bookings(bookings, is_success()),
                           ["booking_id", "customer_id", "created_at"])
     info = styles.select(F.col("id").cast("long").alias("product_id"), "gender", "article_type",
                          "base_colour", "year", "product_display_name")
@@ -525,8 +530,8 @@ from l left join styles s on s.id = l.item.product_id
 
 def cohort_retention(bookings: DataFrame, since: dt.date | None = None) -> DataFrame:
     """Monthly cohorts by first successful booking and their retention per later month."""
-    active = (unique_bookings(bookings).where(F.col("customer_id").isNotNull() & is_success()
-                                              & F.col("created_at").isNotNull())
+    # distinct (shopper, month) pairs: repeated booking rows collapse without a dedup pass
+    active = (bookings.where(F.col("customer_id").isNotNull() & is_success() & F.col("created_at").isNotNull())
               .select("customer_id", month_start("created_at").alias("month")).distinct())
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     if since is not None:
@@ -658,7 +663,7 @@ def approx_top_searches(click_stream: DataFrame, threshold: float = 0.0075) -> D
     """Search terms holding more than ``threshold`` of all searches (between the 0.5% floor and
     the 1% guarantee). Counts are combined map-side, so only distinct terms are shuffled, and
     they are exact, which is within any approximation bound."""
-    searches = search_terms(unique_events(click_stream))
+    searches = search_terms(click_stream)
     counts = searches.groupBy("term").agg(F.count(F.lit(1)).alias("approx_n"))
     total = scalar(searches, F.count(F.lit(1)))
     return counts.where(F.col("approx_n") > total * threshold)

@@ -29,7 +29,7 @@ SEGMENTS = {
 
 def rfm_table(bookings: DataFrame) -> DataFrame:
     """Per shopper with a success: recency (days), frequency (bookings), monetary (amount)."""
-    b = unique_bookings(bookings).where(F.col("customer_id").isNotNull())
+    b = unique_bookings(bookings, F.col("customer_id").isNotNull())
     latest = scalar(b, F.max("created_at"))
     per = (b.where(is_success()).groupBy("customer_id")
            .agg(F.max("created_at").alias("_last"), F.count(F.lit(1)).alias("frequency"),
