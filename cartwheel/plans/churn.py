@@ -496,3 +496,13 @@ select customer_id, cast(case when count(*) filter (where created_at >= timestam
 from b group by 1
 having count(*) filter (where created_at >= timestamp '2022-06-01' and created_at < timestamp '2022-07-01') > 0
 """
+
+
+def churn_window_features(bookings, click_stream, styles, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Every one-window feature of a shopper in one row: the model input for one month."""
+    return _single(window_features(bookings, click_stream, styles, _one_window(start, end)))
+
+
+def churn_window_features_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return churn_window_features(t.bookings, t.click_stream, t.styles)

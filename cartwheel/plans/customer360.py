@@ -422,3 +422,28 @@ def category_ranking_job(spark: SparkSession, root: str) -> DataFrame:
 
 def category_growth_job(spark: SparkSession, root: str) -> DataFrame:
     return category_growth(facts_from(spark, root))
+
+
+def customers_by_city_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers per (state, city) at the address of their first order."""
+    return customers_by_location(Tables(spark, root).mp_orders, level="city")
+
+
+CUSTOMERS_BY_CITY_SQL = """
+with o as (select distinct on (order_id) * from mp_orders),
+f as (select customer_unique_id, arg_min((customer_state, customer_city), (order_purchase_timestamp, order_id)) as a
+      from o group by 1)
+select a[1] as customer_state, a[2] as customer_city, count(*) as n_customers from f group by 1, 2
+"""
+
+
+def category_ranking_by_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per category ranked within each (year, state)."""
+    return category_ranking(facts_from(spark, root), by_state=True)
+
+
+CATEGORY_RANKING_BY_STATE_SQL = _SQL_FACTS + """
+select year, customer_state, product_category, count(*) as n_orders,
+       cast(rank() over (partition by year, customer_state order by count(*) desc) as integer) as rank
+from f group by year, customer_state, product_category
+"""

@@ -93,3 +93,17 @@ def conversion_by_arm_job(spark: SparkSession, root: str) -> DataFrame:
 
 def response_rule_check_job(spark: SparkSession, root: str) -> DataFrame:
     return response_rules(Tables(spark, root).ad_responses)
+
+
+RESPONSE_QUALITY_SQL = """
+select count(*) as n_rows, count(*) - count(distinct auction_id) as n_repeated_ids,
+       count(*) filter (where yes = 1 and no = 1) as n_contradictions,
+       count(*) filter (where yes = 0 and no = 0) as n_no_answer
+from ad_responses
+"""
+AB_RESPONSE_QUALITY_SQL = RESPONSE_QUALITY_SQL
+
+
+def ab_response_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-response checks before the test: repeated ids, contradictions, non-answers."""
+    return response_quality(Tables(spark, root).ad_responses)

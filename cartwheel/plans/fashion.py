@@ -716,3 +716,12 @@ def booking_lines_explode_job(spark: SparkSession, root: str) -> DataFrame:
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     lines.write.mode("overwrite").parquet(f"{out}/booking_lines")
     return spark.read.parquet(f"{out}/booking_lines")
+
+
+def checkout_rate_by_device_job(spark: SparkSession, root: str) -> DataFrame:
+    """Booking events per add-to-cart event by shopper device type."""
+    t = Tables(spark, root)
+    return checkout_rate(t.click_stream, t.bookings, t.shoppers, by="device_type")
+
+
+CHECKOUT_RATE_BY_DEVICE_SQL = CHECKOUT_RATE_BY_GENDER_SQL.replace("sh.gender", "sh.device_type")

@@ -53,3 +53,16 @@ def test_multi_period_features_cover_each_window(spark, sf001):
     one = churn.churn_session_features(t.bookings, t.click_stream, "2022-03-01", "2022-05-01").collect()
     q2 = {r.customer_id: r.tot_session_Q2 for r in wide.collect() if r.tot_session_Q2 is not None}
     assert q2 == {r.customer_id: r.tot_session for r in one}
+
+
+def test_window_feature_row_agrees_with_the_single_feature_queries(spark, sf001):
+    t = churn.Tables(spark, sf001)
+    wide = {r.customer_id: r for r in churn.churn_window_features(t.bookings, t.click_stream, t.styles).collect()}
+    for r in churn.churn_session_features(t.bookings, t.click_stream).collect():
+        assert wide[r.customer_id].tot_session == r.tot_session
+        assert abs(wide[r.customer_id].tot_time_spent - r.tot_time_spent) < 1e-6
+    for r in churn.churn_recency(t.bookings).collect():
+        assert wide[r.customer_id].recency == r.recency
+    for r in churn.churn_favourites(t.bookings, t.click_stream).collect():
+        assert (wide[r.customer_id].fav_payment_method, wide[r.customer_id].fav_traffic_source) == \
+            (r.fav_payment_method, r.fav_traffic_source)

@@ -31,3 +31,9 @@ def test_profile_has_33_columns_and_one_row_per_person(spark, sf001):
     prof = c360.customer_360(facts)
     assert len(prof.columns) == 33
     assert prof.count() == facts.select("customer_unique_id").distinct().count()
+
+
+@pytest.mark.parametrize("job,sql", [(c360.customers_by_city_job, c360.CUSTOMERS_BY_CITY_SQL),
+                                     (c360.category_ranking_by_state_job, c360.CATEGORY_RANKING_BY_STATE_SQL)])
+def test_location_variants_match_sql(spark, odd, job, sql):
+    assert_matches_sql(job(spark, odd), odd, sql)

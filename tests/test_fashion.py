@@ -51,3 +51,7 @@ def test_unparsable_lists_are_quarantined(spark):
     got = sorted((r.booking_id, r.position, r.quantity, r.line_amount) for r in lines.collect())
     assert got == [("a", 1, 2, 20), ("b", 1, None, None), ("b", 2, 1, 7)]
     assert [r.booking_id for r in bad.collect()] == ["d"]
+
+
+def test_checkout_rate_by_device_matches_sql(spark, odd):
+    assert_matches_sql(fashion.checkout_rate_by_device_job(spark, odd), odd, fashion.CHECKOUT_RATE_BY_DEVICE_SQL)

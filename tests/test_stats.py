@@ -79,3 +79,7 @@ def test_ab_decision_counts_add_up(spark, odd):
     row = experiment.ab_test_decision_job(spark, odd).first()
     assert row.dof == 1 and (row.p_value is None or 0 <= row.p_value <= 1)
     assert row.reject_null == (row.p_value is not None and row.p_value <= 0.05)
+
+
+def test_response_quality_matches_sql(spark, odd):
+    assert_matches_sql(experiment.ab_response_quality_job(spark, odd), odd, experiment.RESPONSE_QUALITY_SQL)
