@@ -255,6 +255,7 @@ def churn_session_features(bookings, click_stream, start=DEFAULT_START, end=DEFA
 
 
 def churn_event_counts(bookings, click_stream, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per shopper: events of each of the nine types in their booking sessions within the window."""
     f = _window_session_features(bookings, click_stream, start, end)
     return f.select("customer_id", *[F.coalesce(f"tot_{n.lower()}", F.lit(0)).cast("long").alias(f"tot_{n.lower()}")
                                      for n in EVENT_NAMES])
@@ -265,6 +266,7 @@ def churn_spend_features(bookings, start=DEFAULT_START, end=DEFAULT_END) -> Data
 
 
 def churn_favourites(bookings, click_stream, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per shopper: most used payment method over orders and most common first-event source of sessions."""
     w = _one_window(start, end)
     wb = window_bookings(bookings, w)
     src = session_features(wb, session_table(window_events(click_stream, w))).select(

@@ -176,39 +176,46 @@ def customer_360(facts: DataFrame, **kw) -> DataFrame:
 
 
 def purchase_lifecycle(facts: DataFrame) -> DataFrame:
+    """Per buyer: order count and band, first and last purchase, span, days per order, activity status and recency."""
     return customer_profile(facts).select(
         "customer_unique_id", "total_order", "order_frequency", "first_purchase_date",
         "last_purchase_date", "delta_last_first", "avg_days_1_order", "activity_status", "recency_days")
 
 
 def basket_and_weight(facts: DataFrame) -> DataFrame:
+    """Per buyer: mean items per order with its band, and mean and sample deviation of product weight."""
     return customer_profile(facts).select("customer_unique_id", "avg_item_ordered", "items_order_status",
                                           "avg_weight_g", "std_weight_g")
 
 
 def time_preferences(facts: DataFrame) -> DataFrame:
+    """Per buyer: the most frequent purchase month, weekday and part of day (true modes, smallest on ties)."""
     return customer_profile(facts).select("customer_unique_id", "modus_month_buy", "modus_day_buy",
                                           "modus_parts_of_day_buy")
 
 
 def order_value_profile(facts: DataFrame) -> DataFrame:
+    """Per buyer: mean and spread of order value, a price band and the preferred payment type."""
     return customer_profile(facts).select("customer_unique_id", "avg_value_per_order", "std_value_per_order",
                                           "value_type", "preferred_payment_type")
 
 
 def category_profile(facts: DataFrame, focus: str = "health_beauty") -> DataFrame:
+    """Per buyer: distinct categories, preferred category and units of a focus category."""
     return customer_profile(facts, focus=focus).select(
         "customer_unique_id", "number_product_purchase_category", "preferred_product_category",
         "health_beauty_total_order")
 
 
 def review_profile(facts: DataFrame) -> DataFrame:
+    """Per buyer: mean review score and band, commented orders and their share, positive and negative shares."""
     return customer_profile(facts).select(
         "customer_unique_id", "average_score", "satisfaction_level", "total_order_in_review",
         "ratio_trx_reviewed", "ratio_positive_score", "ratio_negative_score")
 
 
 def score_growth(facts: DataFrame, from_year: int = 2017, to_year: int = 2018) -> DataFrame:
+    """Per buyer: relative change of the yearly review-score sum between two years, and its status."""
     return customer_profile(facts, from_year=from_year, to_year=to_year).select(
         "customer_unique_id", "s_from", "s_to", "growth", "growth_status")
 

@@ -84,6 +84,7 @@ def response_quality(df: DataFrame) -> DataFrame:
 
 
 def ab_test_decision_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ad responses and decide by a continuity-corrected chi-square whether the arms' yes rates differ."""
     return ab_test(Tables(spark, root).ad_responses)
 
 
@@ -92,6 +93,7 @@ def conversion_by_arm_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_rule_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count and percent of raw ad responses per answer rule."""
     return response_rules(Tables(spark, root).ad_responses)
 
 

@@ -585,6 +585,7 @@ def event_reach_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkout_rate_by_gender_job(spark: SparkSession, root: str) -> DataFrame:
+    """Booking events per add-to-cart event by shopper gender; idle shoppers count as zero."""
     t = Tables(spark, root)
     return checkout_rate(t.click_stream, t.bookings, t.shoppers, by="gender")
 

@@ -127,6 +127,7 @@ def merge_bookings(spark: SparkSession, bookings_path: str, out: str) -> DataFra
 # --- jobs over a folder of tables ----------------------------------------------------------
 
 def stream_event_counts_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running distinct-event counts per hour and event name over the clickstream as a stream."""
     src = table_path(root, "click_stream")
     return hourly_event_counts(spark, src, job_dir(spark, "stream_event_counts_hourly", src))
 
@@ -142,11 +143,13 @@ def stream_daily_booking_revenue_job(spark: SparkSession, root: str) -> DataFram
 
 
 def click_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate, quarantine, deduplicate and write the clickstream as a table by event date."""
     src = table_path(root, "click_stream")
     return ingest_click_stream(spark, src, job_dir(spark, "click_stream_ingest", src))
 
 
 def booking_table_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merge booking batches by booking_id into a booking table, replay-safe."""
     src = table_path(root, "bookings")
     return merge_bookings(spark, src, job_dir(spark, "booking_table_merge", src))
 
