@@ -31,9 +31,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table (a folder, or one file) read as a stream under a declared schema."""
+def read_stream(spark: SparkSession, path: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table (a folder of files, or one file) read as a stream under a declared
+    schema; ``max_files_per_trigger`` cuts a backlog into several micro-batches."""
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -4,10 +4,11 @@ Each job reads its table as a stream, keeps its state in the streaming state sto
 (checkpointed below the shared folder), and writes an exactly-once result table. Rerunning a
 job over the same input resumes from its checkpoint and leaves the result unchanged.
 
-Repeated deliveries are dropped with ``dropDuplicates``. For events the key includes the
-event time and a watermark of ``max_delay`` bounds the dedup state; events later than that
-would be dropped, so ``max_delay`` must exceed the lateness the feed can have (three days
-for the clickstream). Bookings may arrive in any order, so their dedup is not time-bounded.
+Repeated deliveries are dropped with ``dropDuplicates`` on the id alone, so no event is lost
+however late it (or its copy) arrives; the seen ids live in the RocksDB state store, spread
+over the state partitions. For a feed whose lateness is provably bounded, ``max_delay`` switches
+event dedup to (id, event time) under a watermark, which lets the store forget old ids — at
+the price of dropping anything later than the bound.
 """
 
 from __future__ import annotations
@@ -25,18 +26,21 @@ EVENT_NAMES = ("CLICK", "HOMEPAGE", "ADD_TO_CART", "SCROLL", "ITEM_DETAIL", "SEA
 SOURCES = ("MOBILE", "WEB")
 
 
-def unique_event_stream(spark: SparkSession, path: str, max_delay: str) -> DataFrame:
-    events = read_stream(spark, path, SCHEMAS["click_stream"])
+def unique_event_stream(spark: SparkSession, path: str, max_delay: str | None,
+                        files: int | None = None) -> DataFrame:
+    events = read_stream(spark, path, SCHEMAS["click_stream"], files)
+    if max_delay is None:
+        return events.dropDuplicates(["event_id"])
     # watermarks need a zoned timestamp; the session time zone is UTC
     return (events.withColumn("_event_ts", F.col("event_time").cast("timestamp"))
             .withWatermark("_event_ts", max_delay).dropDuplicates(["event_id", "_event_ts"]))
 
 
 def hourly_event_counts(spark: SparkSession, click_stream_path: str, out: str,
-                        max_delay: str = "7 days") -> DataFrame:
+                        max_delay: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running distinct-event counts per (hour, event name); late events update their hour."""
     use_rocksdb_state(spark)
-    ev = unique_event_stream(spark, click_stream_path, max_delay)
+    ev = unique_event_stream(spark, click_stream_path, max_delay, files_per_batch)
     counts = (ev.where(F.col("event_name").isNotNull() & F.col("event_time").isNotNull())
               .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start"), "event_name")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -46,10 +50,10 @@ def hourly_event_counts(spark: SparkSession, click_stream_path: str, out: str,
 
 
 def session_activity(spark: SparkSession, click_stream_path: str, out: str,
-                     max_delay: str = "7 days") -> DataFrame:
+                     max_delay: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per session: first and last event time, distinct events, booking events and sources."""
     use_rocksdb_state(spark)
-    ev = unique_event_stream(spark, click_stream_path, max_delay)
+    ev = unique_event_stream(spark, click_stream_path, max_delay, files_per_batch)
     per = ev.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
         F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"),
         F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("event_name") == "BOOKING").alias("n_booking"),
@@ -60,10 +64,11 @@ def session_activity(spark: SparkSession, click_stream_path: str, out: str,
     return _publish(spark, log.latest(spark, ["session_id"]), f"{out}/result")
 
 
-def daily_booking_revenue(spark: SparkSession, bookings_path: str, out: str) -> DataFrame:
+def daily_booking_revenue(spark: SparkSession, bookings_path: str, out: str,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Per day: distinct successful bookings, revenue (decimal) and bookings with a promo code."""
     use_rocksdb_state(spark)
-    b = read_stream(spark, bookings_path, SCHEMAS["bookings"])
+    b = read_stream(spark, bookings_path, SCHEMAS["bookings"], files_per_batch)
     ok = b.where(F.col("payment_status") == "Success").dropDuplicates(["booking_id"])
     per = ok.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_bookings"),
@@ -92,10 +97,11 @@ def event_problem() -> F.Column:
             .when(~F.col("traffic_source").isin(*SOURCES), "unknown traffic_source"))
 
 
-def ingest_click_stream(spark: SparkSession, click_stream_path: str, out: str) -> DataFrame:
+def ingest_click_stream(spark: SparkSession, click_stream_path: str, out: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Validate raw events, quarantine bad rows with a reason, and insert each valid event
     once into a clean table partitioned by event date. Resumable and replay-safe."""
-    raw = read_stream(spark, click_stream_path, SCHEMAS["click_stream"])
+    raw = read_stream(spark, click_stream_path, SCHEMAS["click_stream"], files_per_batch)
     clean_path, quarantine = f"{out}/events", f"{out}/quarantine"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -111,13 +117,14 @@ def ingest_click_stream(spark: SparkSession, click_stream_path: str, out: str) -
     return spark.read.parquet(clean_path).select(*SCHEMAS["click_stream"].names, "event_date")
 
 
-def merge_bookings(spark: SparkSession, bookings_path: str, out: str) -> DataFrame:
+def merge_bookings(spark: SparkSession, bookings_path: str, out: str,
+                   files_per_batch: int | None = None) -> DataFrame:
     """Upsert booking batches by booking_id into a booking table.
 
     Rows sharing a booking_id are identical copies, so the stored row already equals any
     later arrival and an insert-if-absent is the whole upsert. Replays change nothing.
     """
-    raw = read_stream(spark, bookings_path, SCHEMAS["bookings"])
+    raw = read_stream(spark, bookings_path, SCHEMAS["bookings"], files_per_batch)
     table = f"{out}/bookings"
     run_to_end(raw, f"{out}/checkpoint", lambda batch, _: insert_new_rows(batch, table, ["booking_id"]),
                output_mode="append")
