@@ -726,3 +726,36 @@ def checkout_rate_by_device_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 CHECKOUT_RATE_BY_DEVICE_SQL = CHECKOUT_RATE_BY_GENDER_SQL.replace("sh.gender", "sh.device_type")
+
+
+DEMOGRAPHICS_DISTRIBUTION_SQL = """
+with s as (select gender, device_type, home_location,
+                  floor(date_diff('day', birthdate, date '2022-08-01') / 365.2425) as age from shoppers),
+e as (select *, case when age < 15 then '<15' when age between 15 and 35 then '15-35' else '>35' end as age_band from s),
+l as (select 'gender' as "column", gender as value from e union all select 'device_type', device_type from e
+      union all select 'home_location', home_location from e union all select 'age_band', age_band from e),
+sh as (select 'share' as kind, "column", value, count(*) as n,
+              count(*) / sum(count(*)) over (partition by "column") as share
+       from l where value is not null group by 2, 3),
+ag as (select gender, age from e where age is not null and gender is not null),
+b as (select min(age) as lo, max(age) as hi from ag),
+bins as (select gender, case when hi = lo then 1 else least(cast(floor((age - lo) / ((hi - lo) / 10)) as integer) + 1, 10) end as bin
+         from ag, b)
+select * from sh
+union all
+select 'age_bin', gender, cast(bin as varchar), count(*), count(*) / sum(count(*)) over (partition by gender)
+from bins group by gender, bin
+"""
+
+KEYWORD_AFFINITY_BY_SEGMENT_SQL = _SQL_LINES + """,
+s as (select distinct session_id from click_stream where event_metadata like '%Thrift%'),
+p as (select customer_id, gender, floor(date_diff('day', birthdate, date '2022-08-01') / 365.2425) as age
+      from shoppers where gender is not null and birthdate is not null),
+u as (select p.gender, p.age >= 15 as adult, st.article_type, sum(l.quantity) as units
+      from l join p using (customer_id) join styles st on st.id = l.product_id
+      where l.payment_status = 'Success' and l.session_id in (select session_id from s)
+      group by 1, 2, 3 having sum(l.quantity) is not null),
+r as (select *, cast(row_number() over (partition by gender, adult order by units desc, article_type) as integer) as rank
+      from u)
+select gender, adult, rank, article_type, units from r where rank <= 5
+"""

@@ -58,3 +58,10 @@ def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_report_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return duplicate_report(t.households, t.flight_fares, t.ad_responses)
+
+
+COLUMN_PROFILE_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{f.name}' as column_name, '{f.dataType.simpleString()}' as data_type, "
+    f"count(*) as row_count, count(*) - count(\"{f.name}\") as null_count, "
+    f"(count(*) - count(\"{f.name}\")) / count(*) as null_share, count(*) > count(\"{f.name}\") as any_null from {t}"
+    for t in PROFILED_TABLES for f in SCHEMAS[t].fields)

@@ -102,3 +102,8 @@ def rfm_segmentation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_segment_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return rfm_segment_summary(rfm_segmentation(Tables(spark, root).bookings))
+
+
+RFM_SEGMENTATION_SQL = ("select *, case " + " ".join(
+    f"when rfm_code in ({', '.join(repr(c) for c in codes.split())}) then '{seg.replace(chr(39), chr(39) * 2)}'"
+    for seg, codes in SEGMENTS.items()) + " end as segment from (" + RFM_SCORES_SQL + ")")

@@ -55,3 +55,11 @@ def test_unparsable_lists_are_quarantined(spark):
 
 def test_checkout_rate_by_device_matches_sql(spark, odd):
     assert_matches_sql(fashion.checkout_rate_by_device_job(spark, odd), odd, fashion.CHECKOUT_RATE_BY_DEVICE_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [(fashion.demographics_distribution_job, fashion.DEMOGRAPHICS_DISTRIBUTION_SQL),
+                                     (fashion.keyword_affinity_by_segment_job, fashion.KEYWORD_AFFINITY_BY_SEGMENT_SQL)])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_segment_reports_match_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, root), root, sql)

@@ -42,3 +42,9 @@ def test_approx_top_searches_keep_heavy_hitters(spark, odd):
             assert abs(got[r.term] - r["count"]) <= 0.001 * total
         if r["count"] < 0.005 * total:
             assert r.term not in got
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_column_profile_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(quality.column_profile_job(spark, root), root, quality.COLUMN_PROFILE_SQL)

@@ -83,3 +83,9 @@ def test_ab_decision_counts_add_up(spark, odd):
 
 def test_response_quality_matches_sql(spark, odd):
     assert_matches_sql(experiment.ab_response_quality_job(spark, odd), odd, experiment.RESPONSE_QUALITY_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rfm_segmentation_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(rfm.rfm_segmentation_job(spark, root), root, rfm.RFM_SEGMENTATION_SQL)
