@@ -70,3 +70,15 @@ def test_folds_and_search_spaces_are_deterministic(spark):
     assert a == b and set(a) == {0, 1, 2}
     assert len(grid({"x": [1, 2], "y": [3, 4, 5]})) == 6
     assert random_draws({"c": ("log", 1e-3, 1.0)}, 4, 9) == random_draws({"c": ("log", 1e-3, 1.0)}, 4, 9)
+
+
+def test_per_class_report_and_roc_curve(spark):
+    from cartwheel.ml.metrics import per_class_report, roc_curve
+    df = spark.createDataFrame([(1, 1.0, 0.9), (1, 0.0, 0.4), (0, 1.0, 0.6), (0, 0.0, 0.1), (0, 0.0, 0.2)],
+                               "y int, p double, s double")
+    rows = {r.cls: r for r in per_class_report(df, "y", "p").collect()}
+    assert rows["0"].precision == 2 / 3 and rows["0"].recall == 2 / 3 and rows["0"].support == 3
+    assert rows["macro"].f1 == (rows["0"].f1 + rows["1"].f1) / 2
+    assert abs(rows["weighted"].recall - rows["1"].accuracy) < 1e-12
+    curve = sorted((r.fpr, r.tpr) for r in roc_curve(df, "y", "s").collect())
+    assert curve[0] == (0.0, 0.5) and curve[-1] == (1.0, 1.0)
