@@ -89,13 +89,16 @@ f as (select * from f0 where COLUMNS(*) is not null)
 ORDER_FACTS_SQL = _SQL_FACTS + "select * from f"
 
 
-def _mode(c: str) -> Column:
-    return F.mode(F.col(c), deterministic=True)
+def customer_profile(facts: DataFrame, focus: str = "health_beauty", from_year: int = 2017,
+                     to_year: int = 2018, pick: str = "mode") -> DataFrame:
+    """The 33-column profile per buyer, from one aggregation over the order facts.
 
+    Preferred month, weekday, part of day, payment type and category are true modes; with
+    ``pick="max"`` they are the largest value instead (what a plain maximum would report).
+    """
+    def _mode(c: str) -> Column:
+        return F.mode(F.col(c), deterministic=True) if pick == "mode" else F.max(c)
 
-def customer_profile(facts: DataFrame, focus: str = "health_beauty", from_year: int = 2017,
-                     to_year: int = 2018) -> DataFrame:
-    """The 33-column profile per buyer, from one aggregation over the order facts."""
     latest = scalar(facts, F.max("order_purchase_timestamp"))
     first_order = F.min_by(F.struct("customer_state", "customer_city"),
                            F.struct("order_purchase_timestamp", "order_id"))
@@ -207,6 +210,31 @@ def category_profile(facts: DataFrame, focus: str = "health_beauty") -> DataFram
         "health_beauty_total_order")
 
 
+def review_polarity(facts: DataFrame) -> DataFrame:
+    """Among buyers with both positive (4-5) and negative (1-3) orders: how many lean each way
+    (more positive than negative orders, more negative, or even)."""
+    per = facts.groupBy("customer_unique_id").agg(
+        F.count_if(F.col("review_score") >= 4).alias("pos"),
+        F.count_if(F.col("review_score").between(1, 3)).alias("neg"))
+    both = per.where((F.col("pos") > 0) & (F.col("neg") > 0))
+    lean = F.when(F.col("pos") > F.col("neg"), "positive").when(F.col("neg") > F.col("pos"), "negative") \
+        .otherwise("even")
+    return value_counts(both.select(lean.alias("leaning")), "leaning", n="n_customers")
+
+
+REVIEW_POLARITY_SQL = _SQL_FACTS + """,
+pn as (select customer_unique_id, count(*) filter (where review_score >= 4) as pos,
+             count(*) filter (where review_score between 1 and 3) as neg from f group by 1),
+b as (select case when pos > neg then 'positive' when neg > pos then 'negative' else 'even' end as leaning
+      from pn where pos > 0 and neg > 0)
+select leaning, count(*) as n_customers, count(*) / (select count(*) from b) as share from b group by 1
+"""
+
+
+def review_polarity_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_polarity(facts_from(spark, root))
+
+
 def review_profile(facts: DataFrame) -> DataFrame:
     """Per buyer: mean review score and band, commented orders and their share, positive and negative shares."""
     return customer_profile(facts).select(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import (YEAR_DAYS, MONTH_DAYS, floor_date_units,
                                              floor_days, month_start, weekday)
 from cartwheel.functions.literals import booking_items, metadata_field
-from cartwheel.operators.relational import (drop_copies, scalar, top_k, top_per_group,
+from cartwheel.operators.relational import (drop_copies, keep_first, scalar, top_k, top_per_group,
                                             value_counts, with_share)
 from cartwheel.sources.tables import Tables
 
@@ -313,10 +313,20 @@ CATALOGUE_MIX_SQL = "\nunion all\n".join(
 
 # --- booking reports -----------------------------------------------------------------------
 
-def monthly_active_buyers(bookings: DataFrame, since: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
-    """Per month from ``since``: shoppers with a successful booking, and those using a promo."""
+def monthly_active_buyers(bookings: DataFrame, since: dt.date = dt.date(2021, 1, 1),
+                          first_order_only: bool = False) -> DataFrame:
+    """Per month from ``since``: shoppers with a successful booking, and those using a promo.
+
+    ``first_order_only`` counts a shopper only when their first booking of the month (by time,
+    then booking id) succeeded, so a failed first attempt hides them for that month.
+    """
+    src = bookings.where(F.col("customer_id").isNotNull() & (F.col("created_at") >= F.lit(since)))
+    if first_order_only:
+        src = (keep_first(src.select("customer_id", "created_at", "booking_id", "payment_status", "promo_code")
+                          .withColumn("month", month_start("created_at")),
+                          ["customer_id", "month"], ["created_at", "booking_id"]))
     # grouped per (month, shopper) with max(promo): repeated rows need no dedup pass
-    ok = (bookings.where(F.col("customer_id").isNotNull() & is_success() & (F.col("created_at") >= F.lit(since)))
+    ok = (src.where(is_success())
           .select(month_start("created_at").alias("month"), "customer_id",
                   F.col("promo_code").isNotNull().alias("promo")))
     per_customer = ok.groupBy("month", "customer_id").agg(F.max("promo").alias("promo"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import floor_days
 from cartwheel.operators.binning import right_closed_bin
 from cartwheel.operators.relational import scalar
+from cartwheel.functions.literals import booking_items
 from cartwheel.plans.fashion import is_success, unique_bookings
 from cartwheel.sources.tables import Tables
 
@@ -27,19 +28,25 @@ SEGMENTS = {
 }
 
 
-def rfm_table(bookings: DataFrame) -> DataFrame:
-    """Per shopper with a success: recency (days), frequency (bookings), monetary (amount)."""
+def rfm_table(bookings: DataFrame, frequency: str = "bookings") -> DataFrame:
+    """Per shopper with a success: recency (days), frequency, monetary (amount).
+
+    ``frequency="bookings"`` counts successful bookings; ``"lines"`` counts their listed items
+    instead (exploded booking lines), while monetary still sums booking amounts.
+    """
     b = unique_bookings(bookings, F.col("customer_id").isNotNull())
     latest = scalar(b, F.max("created_at"))
+    count = (F.count(F.lit(1)) if frequency == "bookings"
+             else F.sum(F.size(F.coalesce(booking_items("product_metadata"), F.array()))).cast("long"))
     per = (b.where(is_success()).groupBy("customer_id")
-           .agg(F.max("created_at").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+           .agg(F.max("created_at").alias("_last"), count.alias("frequency"),
                 F.sum("total_amount").alias("monetary")))
     return per.select("customer_id", floor_days("_last", latest).alias("recency"), "frequency", "monetary")
 
 
-def rfm_scores(bookings: DataFrame, exact: bool = True) -> DataFrame:
+def rfm_scores(bookings: DataFrame, exact: bool = True, frequency: str = "bookings") -> DataFrame:
     """Quintile scores (recency reversed) and the three-digit code."""
-    rfm = rfm_table(bookings)
+    rfm = rfm_table(bookings, frequency)
     ps = [0.2, 0.4, 0.6, 0.8]
     pct = (lambda c: F.percentile(c, ps)) if exact else \
         (lambda c: F.percentile_approx(c, ps, 100000).cast("array<double>"))

@@ -37,3 +37,21 @@ def test_profile_has_33_columns_and_one_row_per_person(spark, sf001):
                                      (c360.category_ranking_by_state_job, c360.CATEGORY_RANKING_BY_STATE_SQL)])
 def test_location_variants_match_sql(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_review_polarity_matches_sql(spark, odd):
+    assert_matches_sql(c360.review_polarity_job(spark, odd), odd, c360.REVIEW_POLARITY_SQL)
+
+
+def test_max_pick_reports_the_largest_month(spark):
+    import datetime as dt
+    # made-up order facts: one buyer with months 2, 2 and 9
+    rows = [(f"o{i}", "u", dt.datetime(2018, m, 3, 10), m) for i, m in enumerate([2, 2, 9])]
+    df = spark.createDataFrame(rows, "order_id string, customer_unique_id string, order_purchase_timestamp timestamp_ntz, month int")
+    for c, v in [("customer_state", "SP"), ("customer_city", "x"), ("items_in_order", 1), ("product_category", "a"),
+                 ("product_weight_g", 1.0), ("payment_type", "p"), ("review_score", 5), ("has_title_and_message", False),
+                 ("order_value", 1.0), ("year", 2018), ("weekday", 0), ("part_of_day", "morning")]:
+        from pyspark.sql import functions as F
+        df = df.withColumn(c, F.lit(v))
+    assert c360.customer_profile(df).first().modus_month_buy == 2
+    assert c360.customer_profile(df, pick="max").first().modus_month_buy == 9

@@ -63,3 +63,14 @@ def test_checkout_rate_by_device_matches_sql(spark, odd):
 def test_segment_reports_match_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_first_order_only_hides_a_failed_first_attempt(spark):
+    import datetime as dt
+    # made-up bookings: shopper 1 fails then succeeds in March; shopper 2 succeeds
+    rows = [("a", 1, dt.datetime(2021, 3, 1), "Failed", None), ("b", 1, dt.datetime(2021, 3, 2), "Success", "X"),
+            ("c", 2, dt.datetime(2021, 3, 5), "Success", None)]
+    df = spark.createDataFrame(rows, "booking_id string, customer_id long, created_at timestamp_ntz, "
+                                     "payment_status string, promo_code string")
+    assert fashion.monthly_active_buyers(df).first().active_buyers == 2
+    assert fashion.monthly_active_buyers(df, first_order_only=True).first().active_buyers == 1

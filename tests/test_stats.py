@@ -89,3 +89,9 @@ def test_response_quality_matches_sql(spark, odd):
 def test_rfm_segmentation_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(rfm.rfm_segmentation_job(spark, root), root, rfm.RFM_SEGMENTATION_SQL)
+
+
+def test_line_frequency_counts_items(spark, odd):
+    by_booking = {r.customer_id: r.frequency for r in rfm.rfm_table(rfm.Tables(spark, odd).bookings).collect()}
+    by_line = {r.customer_id: r.frequency for r in rfm.rfm_table(rfm.Tables(spark, odd).bookings, "lines").collect()}
+    assert set(by_booking) == set(by_line) and all(by_line[k] >= by_booking[k] for k in by_booking)
