@@ -29,6 +29,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+        # commit only the changes of each micro-batch instead of a full snapshot
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
