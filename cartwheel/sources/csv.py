@@ -15,16 +15,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
             .option("multiLine", multiline).schema(schema).csv(path))
 
 
-def read_ragged_csv(spark: SparkSession, path: str, schema: StructType, glue: str = "") -> DataFrame:
+def read_ragged_csv(spark: SparkSession, path: str, schema: StructType, glue: str = "",
+                    header: str | None = None) -> DataFrame:
     """Header CSV whose last field may contain unquoted separators.
 
     Each line is split into at most ``len(schema)`` pieces, so everything after the last
     regular comma stays in the last field, whatever its length; commas inside that field are
     replaced by ``glue``. Fields are then cast to the declared types (bad values become null).
+    Header lines (by default the column names joined by commas) are dropped wherever they
+    occur, so a folder of part files each carrying a header reads correctly.
     """
     names = schema.names
     lines = spark.read.text(path)
-    header = lines.first()[0]  # one line to the driver: the header to drop
+    header = header if header is not None else ",".join(names)
     parts = F.split(F.col("value"), ",", len(names))
     cols = []
     for i, field in enumerate(schema.fields):
