@@ -122,13 +122,19 @@ def merge_bookings(spark: SparkSession, bookings_path: str, out: str,
     """Upsert booking batches by booking_id into a booking table.
 
     Rows sharing a booking_id are identical copies, so the stored row already equals any
-    later arrival and an insert-if-absent is the whole upsert. Replays change nothing.
+    later arrival and an insert-if-absent is the whole upsert. Replays change nothing. The
+    table is partitioned by creation date (copies share it), so each batch is checked only
+    against the stored dates it touches; the date column is dropped on read.
     """
     raw = read_stream(spark, bookings_path, SCHEMAS["bookings"], files_per_batch)
     table = f"{out}/bookings"
-    run_to_end(raw, f"{out}/checkpoint", lambda batch, _: insert_new_rows(batch, table, ["booking_id"]),
-               output_mode="append")
-    return spark.read.parquet(table)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("created_date", F.coalesce(F.to_date("created_at"), F.lit("1970-01-01").cast("date")))
+        insert_new_rows(dated, table, ["booking_id"], ["created_date"])
+
+    run_to_end(raw, f"{out}/checkpoint", sink, output_mode="append")
+    return spark.read.parquet(table).select(*SCHEMAS["bookings"].names)
 
 
 # --- jobs over a folder of tables ----------------------------------------------------------
