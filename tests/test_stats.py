@@ -95,3 +95,31 @@ def test_line_frequency_counts_items(spark, odd):
     by_booking = {r.customer_id: r.frequency for r in rfm.rfm_table(rfm.Tables(spark, odd).bookings).collect()}
     by_line = {r.customer_id: r.frequency for r in rfm.rfm_table(rfm.Tables(spark, odd).bookings, "lines").collect()}
     assert set(by_booking) == set(by_line) and all(by_line[k] >= by_booking[k] for k in by_booking)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ab_decision_matches_a_direct_computation(spark, request, which):
+    from tests.oracle import duckdb_rows
+    root = request.getfixturevalue(which)
+    cy, cn, ey, en, noans, contra = duckdb_rows(root, """
+        with a as (select distinct on (auction_id) * from ad_responses),
+        k as (select * from a where ((yes = 1 and no = 0) or (yes = 0 and no = 1)) and experiment in ('control', 'exposed'))
+        select count(*) filter (where experiment = 'control' and yes = 1) as cy,
+               count(*) filter (where experiment = 'control' and yes = 0) as cn,
+               count(*) filter (where experiment = 'exposed' and yes = 1) as ey,
+               count(*) filter (where experiment = 'exposed' and yes = 0) as en,
+               (select count(*) from a where yes = 0 and no = 0) as noans,
+               (select count(*) from a where yes = 1 and no = 1) as contra from k""",
+        ["cy", "cn", "ey", "en", "noans", "contra"])[0]
+    obs = [[cy, cn], [ey, en]]
+    n = cy + cn + ey + en
+    chi2 = 0.0
+    for i in range(2):
+        for j in range(2):
+            e = sum(obs[i]) * (obs[0][j] + obs[1][j]) / n
+            chi2 += max(abs(obs[i][j] - e) - 0.5, 0) ** 2 / e
+    row = experiment.ab_test_decision_job(spark, root).first()
+    assert (row.n_kept, row.n_no_answer, row.n_contradictions) == (n, noans, contra)
+    assert math.isclose(row.chi2, chi2, rel_tol=1e-9)
+    assert math.isclose(row.p_value, math.erfc(math.sqrt(chi2 / 2)), rel_tol=1e-9)
+    assert math.isclose(row.rate_control, cy / (cy + cn)) and math.isclose(row.rate_exposed, ey / (ey + en))
