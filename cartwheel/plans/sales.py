@@ -33,10 +33,16 @@ def _lines_with_category(lineitem: DataFrame, orders: DataFrame, part: DataFrame
 
 # --- order counts per customer -------------------------------------------------------------
 
-def most_frequent_buyers(orders: DataFrame, customer: DataFrame) -> DataFrame:
-    """Customers whose order count equals the largest order count (ties kept)."""
+def most_frequent_buyers(orders: DataFrame, customer: DataFrame, by: str = "count") -> DataFrame:
+    """Customers whose order count equals the largest order count (ties kept).
+
+    With ``by="amount"`` the measure is the customer's total order value (decimal) instead,
+    i.e. the largest buyers by money rather than by number of orders.
+    """
+    measure = (F.count(F.lit(1)) if by == "count"
+               else F.sum(money("o_totalprice")).cast("decimal(18,2)"))
     counts = (orders.where(F.col("o_custkey").isNotNull())
-              .groupBy("o_custkey").agg(F.count(F.lit(1)).alias("order_count")))
+              .groupBy("o_custkey").agg(measure.alias("order_count")))
     top = counts.where(F.col("order_count") == scalar(counts, F.max("order_count")))
     names = customer.select("c_custkey", "c_name")
     return (top.join(names, top.o_custkey == names.c_custkey, "left")
@@ -310,11 +316,18 @@ from q
 """
 
 
-def rep_workload(orders: DataFrame, years: Sequence[int] = YEARS, reps: int = 10) -> DataFrame:
-    """Orders per stand-in representative (customer key mod ``reps``) and year, plus a Total row."""
+def rep_workload(orders: DataFrame, years: Sequence[int] = YEARS, reps: int = 10,
+                 distinct_customers: bool = False) -> DataFrame:
+    """Orders per stand-in representative (customer key mod ``reps``) and year, plus a Total row.
+
+    With ``distinct_customers`` each cell counts distinct customers served instead of orders.
+    """
     o = (orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
-         .select(F.pmod("o_custkey", F.lit(reps)).alias("rep"), F.year("o_orderdate").alias("y")))
-    counts = [F.count_if(F.col("y") == y).alias(f"n_{y}") for y in years]
+         .select(F.pmod("o_custkey", F.lit(reps)).alias("rep"), F.year("o_orderdate").alias("y"), "o_custkey"))
+    if distinct_customers:
+        counts = [F.count_distinct(F.when(F.col("y") == y, F.col("o_custkey"))).alias(f"n_{y}") for y in years]
+    else:
+        counts = [F.count_if(F.col("y") == y).alias(f"n_{y}") for y in years]
     rolled = o.rollup("rep").agg(F.grouping("rep").alias("_total"), *counts)
     label = F.when(F.col("_total") == 1, F.lit("Total")).otherwise(F.col("rep").cast("string"))
     return rolled.select(F.col("rep").cast("long").alias("rep"), label.alias("label"),

@@ -26,3 +26,12 @@ CASES = [
 def test_sales_report_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+def test_options_change_the_measure(spark, sf001):
+    t = sales.Tables(spark, sf001)
+    by_amount = sales.most_frequent_buyers(t.orders, t.customer, by="amount").collect()
+    assert len(by_amount) >= 1
+    orders_rows = sales.rep_workload(t.orders).where("label = 'Total'").first()
+    customers_rows = sales.rep_workload(t.orders, distinct_customers=True).where("label = 'Total'").first()
+    assert all(customers_rows[f"n_{y}"] <= orders_rows[f"n_{y}"] for y in sales.YEARS)
