@@ -297,13 +297,15 @@ def customer_snapshot(shoppers: DataFrame, end=DEFAULT_END) -> DataFrame:
 
 
 def snapshot_customers(shoppers: DataFrame, ends: Sequence) -> DataFrame:
-    """``customer_snapshot`` for several snapshot ends, stacked with a ``snapshot`` column."""
-    parts = [customer_snapshot(shoppers, e).withColumn("snapshot", F.lit(as_date(e).isoformat()))
-             for e in ends]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``customer_snapshot`` for several snapshot ends, stacked with a ``snapshot`` column, from
+    one scan of the shoppers (each row is repeated once per snapshot it was registered before)."""
+    snaps = F.array(*[F.struct(F.lit(as_date(e).isoformat()).alias("snapshot"), F.lit(as_date(e)).alias("end"),
+                               F.lit(as_date(e) - dt.timedelta(days=1)).alias("d")) for e in ends])
+    rows = shoppers.select("*", F.explode(snaps).alias("_s")).where(F.col("first_join_date") < F.col("_s.end"))
+    return rows.select("customer_id", "gender", "device_type", "home_location",
+                       floor_date_units("birthdate", F.col("_s.d"), YEAR_DAYS).alias("age"),
+                       floor_date_units("first_join_date", F.col("_s.d"), MONTH_DAYS).alias("account_length"),
+                       F.col("_s.snapshot").alias("snapshot"))
 
 
 def labels(bookings: DataFrame, snapshots: Sequence[tuple], parts: int = 1) -> DataFrame:
@@ -342,11 +344,12 @@ def pivot_periods(features: DataFrame, parts: int) -> DataFrame:
 
 
 def churn_dataset(tables: Tables, snapshots: Sequence[tuple], parts: int = 1,
-                  drop_unsourced: bool = False) -> DataFrame:
+                  drop_unsourced: bool = False, unsourced_flag: bool = False) -> DataFrame:
     """Eligible shoppers per snapshot with their period features, attributes and churn label.
 
     Numeric gaps become 0 and a missing traffic source becomes 'NONE'; with
-    ``drop_unsourced`` rows without a first-period traffic source are dropped instead.
+    ``drop_unsourced`` rows without a first-period traffic source are dropped instead, and
+    with ``unsourced_flag`` they are kept and marked in an ``_unsourced`` column.
     """
     windows = snapshot_windows(snapshots, parts)
     feats = pivot_periods(window_features(tables.bookings, tables.click_stream, tables.styles, windows), parts)
@@ -355,16 +358,22 @@ def churn_dataset(tables: Tables, snapshots: Sequence[tuple], parts: int = 1,
     rows = lab.join(attrs, ["snapshot", "customer_id"], "left").join(feats, ["snapshot", "customer_id"], "left")
     if drop_unsourced:
         rows = rows.where(F.col("fav_traffic_source_Q1").isNotNull())
+    if unsourced_flag:
+        rows = rows.withColumn("_unsourced", F.col("fav_traffic_source_Q1").isNull())
     text = {f for f, t in rows.dtypes if t == "string"} - {"snapshot"}
     numeric = [c for c, t in rows.dtypes if t != "string" and c not in ("customer_id", "churn")]
     return rows.fillna(0, subset=numeric).fillna("NONE", subset=sorted(text))
 
 
 def training_set(tables: Tables, train=TRAIN_SNAPSHOTS, test=TEST_SNAPSHOTS) -> DataFrame:
-    """Stacked monthly snapshots with a ``split`` column: 'train' or 'test'."""
-    tr = churn_dataset(tables, monthly_snapshots(train)).withColumn("split", F.lit("train"))
-    te = churn_dataset(tables, monthly_snapshots(test), drop_unsourced=True).withColumn("split", F.lit("test"))
-    return tr.unionByName(te)
+    """Stacked monthly snapshots with a ``split`` column: 'train' or 'test'. All snapshots come
+    from one pass; test rows without a first-period traffic source are dropped."""
+    snaps = monthly_snapshots(list(train) + list(test))
+    test_keys = [as_date(e).isoformat() for _, e in monthly_snapshots(test)]
+    rows = churn_dataset(tables, snaps, unsourced_flag=True)
+    split = F.when(F.col("snapshot").isin(*test_keys), "test").otherwise("train")
+    rows = rows.withColumn("split", split)
+    return rows.where((F.col("split") == "train") | ~F.col("_unsourced")).drop("_unsourced")
 
 
 # --- jobs over a folder of tables ----------------------------------------------------------

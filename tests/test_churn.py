@@ -66,3 +66,23 @@ def test_window_feature_row_agrees_with_the_single_feature_queries(spark, sf001)
     for r in churn.churn_favourites(t.bookings, t.click_stream).collect():
         assert (wide[r.customer_id].fav_payment_method, wide[r.customer_id].fav_traffic_source) == \
             (r.fav_payment_method, r.fav_traffic_source)
+
+
+def test_one_pass_training_set_equals_separate_splits(spark, sf001):
+    from pyspark.sql import functions as F
+    t = churn.Tables(spark, sf001)
+    tr = churn.churn_dataset(t, churn.monthly_snapshots(churn.TRAIN_SNAPSHOTS)).withColumn("split", F.lit("train"))
+    te = churn.churn_dataset(t, churn.monthly_snapshots(churn.TEST_SNAPSHOTS), drop_unsourced=True) \
+        .withColumn("split", F.lit("test"))
+    want = tr.unionByName(te)
+    got = churn.training_set(t)
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_snapshot_customers_match_single_snapshots(spark, odd):
+    t = churn.Tables(spark, odd)
+    stacked = churn.snapshot_customers(t.shoppers, ["2022-01-01", "2022-07-01"])
+    one = churn.customer_snapshot(t.shoppers, "2022-01-01")
+    assert stacked.where("snapshot = '2022-01-01'").drop("snapshot").exceptAll(one).count() == 0
+    assert stacked.where("snapshot = '2022-01-01'").count() == one.count()
