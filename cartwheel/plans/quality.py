@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.operators.profiling import column_profile as profile_one
 from cartwheel.operators.profiling import duplicate_count

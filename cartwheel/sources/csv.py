@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,6 +39,3 @@ def read_ragged_csv(spark: SparkSession, path: str, schema: StructType, glue: st
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
-
-def ragged_columns(schema: StructType) -> Sequence[str]:
-    return schema.names

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import binning, profiling, relational, stats
+from cartwheel.operators import binning, relational, stats
 from cartwheel.plans import experiment, rfm
 from tests.oracle import assert_matches_sql
 
