@@ -82,3 +82,15 @@ def test_per_class_report_and_roc_curve(spark):
     assert abs(rows["weighted"].recall - rows["1"].accuracy) < 1e-12
     curve = sorted((r.fpr, r.tpr) for r in roc_curve(df, "y", "s").collect())
     assert curve[0] == (0.0, 0.5) and curve[-1] == (1.0, 1.0)
+
+
+def test_auc_with_few_buckets_and_groups_matches_pairs(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.randint(0, 1), round(rng.random(), 2)) for g in ("a", "b") for _ in range(150)]
+    df = spark.createDataFrame(rows, "g string, y int, s double")
+    got = {r.g: r.auc for r in roc_auc(df, "y", "s", ["g"], buckets=7).collect()}
+    for g in ("a", "b"):
+        pos = [s for gg, y, s in rows if gg == g and y == 1]
+        neg = [s for gg, y, s in rows if gg == g and y == 0]
+        want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos, neg)) / (len(pos) * len(neg))
+        assert abs(got[g] - want) < 1e-12
