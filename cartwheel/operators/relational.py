@@ -99,6 +99,11 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
 
 
 def keep_group_max(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Rows whose ``measure`` equals the maximum of their group (ties all kept)."""
-    w = Window.partitionBy(*_names(keys))
-    return df.withColumn("_max", F.max(measure).over(w)).where(F.col(measure) == F.col("_max")).drop("_max")
+    """Rows whose ``measure`` equals the maximum of their group (ties all kept).
+
+    The maxima come from a partially aggregated ``groupBy`` (one row per group) and are joined
+    back on (group, measure), so a group holding most of the rows is never one window task.
+    """
+    keys = _names(keys)
+    maxes = df.groupBy(*keys).agg(F.max(measure).alias(measure))
+    return df.join(maxes, [*keys, measure], "left_semi")

@@ -124,10 +124,9 @@ def best_category_by_country(lineitem: DataFrame, orders: DataFrame, customer: D
                .join(nat, cust.c_nationkey == nat.n_nationkey)
                .where(F.col("country").isNotNull() & F.col("category").isNotNull()))
     counts = located.groupBy("country", "category").agg(F.count(F.lit(1)).alias("line_count"))
-    w = Window.partitionBy("country")
-    return (counts.withColumn("country_lines", F.sum("line_count").over(w))
-            .withColumn("_max", F.max("line_count").over(w))
-            .where(F.col("line_count") == F.col("_max"))
+    per_country = counts.groupBy("country").agg(F.sum("line_count").alias("country_lines"),
+                                                 F.max("line_count").alias("line_count"))
+    return (counts.join(per_country, ["country", "line_count"])
             .select("country", "category", "line_count", "country_lines",
                     F.round(F.lit(100.0) * F.col("line_count") / F.col("country_lines"), 2)
                     .alias("share_pct")))
