@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,13 @@ class BatchLog:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """The last written row per key (the current value of a running aggregate)."""
+        """The last written row per key (the current value of a running aggregate), picked by a
+        ``max_by`` aggregate that combines map-side, however many batches updated a key."""
         log = spark.read.parquet(self.path)
         cols = [c for c in log.columns if c != "batch_id"]
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*cols)
+        rest = [c for c in cols if c not in keys]
+        last = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
+        return last.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*cols)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
