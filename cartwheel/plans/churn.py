@@ -4,11 +4,13 @@ Every feature is computed for a list of time windows at once. Rows are tagged wi
 windows they fall in (a window is ``(snapshot, period, start, end)``, half-open), and each
 feature is one aggregation keyed by ``(snapshot, period, customer_id)``. A single window, the
 several consecutive windows of one snapshot, and the stacked monthly snapshots of a training
-set therefore all share one plan and one scan of each table, instead of one pass per window.
+set therefore all share one plan, instead of one pass per window.
 
-Events are reduced per (window, session) before they meet the session-to-shopper pairs
-taken from bookings, so a crawler session holding a large share of the events costs one
-partially aggregated group, not a fan-out.
+Events are scanned, deduplicated and reduced per (window, session) once, before they meet the
+session-to-shopper pairs taken from bookings, so a crawler session holding a large share of
+the events costs one partially aggregated group, not a fan-out. Bookings feed several small
+aggregations; only the sums and counts deduplicate them, and every scan carries the window
+filter down to Parquet.
 """
 
 from __future__ import annotations
