@@ -88,7 +88,8 @@ def event_mix(click_stream: DataFrame) -> DataFrame:
     """Events and shares per type, per traffic source, and per type within source."""
     ev = unique_events(click_stream, F.col("event_name").isNotNull()
                                            & F.col("traffic_source").isNotNull())
-    pair = ev.groupBy("traffic_source", "event_name").agg(F.count(F.lit(1)).alias("n")).cache()
+    # one aggregation read by three branches; Spark reuses its exchange
+    pair = ev.groupBy("traffic_source", "event_name").agg(F.count(F.lit(1)).alias("n"))
     by_type = (pair.groupBy("event_name").agg(F.sum("n").alias("n"))
                .select(F.lit("type").alias("level"), F.lit(None).cast("string").alias("traffic_source"),
                        "event_name", "n"))
@@ -387,7 +388,7 @@ def product_units(bookings: DataFrame) -> DataFrame:
 
 def product_extremes(bookings: DataFrame, styles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best- and least-selling products with their display names."""
-    units = product_units(bookings).cache()
+    units = product_units(bookings)
     top = top_k(units, [F.col("units").desc(), F.col("product_id").asc()], k).withColumn("side", F.lit("top"))
     bottom = top_k(units, [F.col("units").asc(), F.col("product_id").asc()], k).withColumn("side", F.lit("bottom"))
     names = styles.select(F.col("id").cast("long").alias("product_id"), "product_display_name")
