@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import (YEAR_DAYS, MONTH_DAYS, floor_date_units,
@@ -85,22 +85,23 @@ def search_terms(click_stream: DataFrame) -> DataFrame:
 # --- clickstream reports -------------------------------------------------------------------
 
 def event_mix(click_stream: DataFrame) -> DataFrame:
-    """Events and shares per type, per traffic source, and per type within source."""
-    ev = unique_events(click_stream, F.col("event_name").isNotNull()
-                                           & F.col("traffic_source").isNotNull())
-    # one aggregation read by three branches; Spark reuses its exchange
-    pair = ev.groupBy("traffic_source", "event_name").agg(F.count(F.lit(1)).alias("n"))
-    by_type = (pair.groupBy("event_name").agg(F.sum("n").alias("n"))
-               .select(F.lit("type").alias("level"), F.lit(None).cast("string").alias("traffic_source"),
-                       "event_name", "n"))
-    by_source = (pair.groupBy("traffic_source").agg(F.sum("n").alias("n"))
-                 .select(F.lit("source").alias("level"), "traffic_source",
-                         F.lit(None).cast("string").alias("event_name"), "n"))
-    total = scalar(pair, F.sum("n"))
-    in_source = with_share(pair.select(F.lit("type_in_source").alias("level"), "traffic_source",
-                                       "event_name", "n"), "n", ["traffic_source"])
-    return (by_type.unionByName(by_source).withColumn("share", F.col("n") / total)
-            .unionByName(in_source))
+    """Events and shares per type, per traffic source, and per type within source.
+
+    One ``cube`` over (traffic_source, event_name) yields every level and the grand total from
+    a single dedup and a single aggregation; shares are then taken on that small result.
+    """
+    ev = unique_events(click_stream, F.col("event_name").isNotNull() & F.col("traffic_source").isNotNull())
+    cubed = ev.cube("traffic_source", "event_name").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
+    # grouping id: 0 = (source, name), 1 = source only, 2 = name only, 3 = grand total;
+    # the cube has at most (sources + 1) × (names + 1) rows, so these windows are tiny
+    total = F.max(F.when(F.col("_g") == 3, F.col("n"))).over(Window.partitionBy())
+    source_total = F.max(F.when(F.col("_g") == 1, F.col("n"))).over(Window.partitionBy("traffic_source"))
+    level = F.when(F.col("_g") == 0, "type_in_source").when(F.col("_g") == 1, "source").otherwise("type")
+    share = F.when(F.col("_g") == 0, F.col("n") / source_total).otherwise(F.col("n") / total)
+    return (cubed.select("*", level.alias("level"), share.alias("share"))
+            .where(F.col("_g") != 3)
+            .select("level", "traffic_source", "event_name", "n", "share"))
 
 
 EVENT_MIX_SQL = """
