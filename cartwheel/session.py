@@ -64,11 +64,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Version of the stored layouts (checkpointed stream state, written tables). Raise it when a
+# job's state or output layout changes, so that reruns start a fresh folder instead of
+# resuming a checkpoint written by an incompatible definition.
+LAYOUT_VERSION = "2"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, below the shared folder.
 
     Rerunning the job over the same inputs lands in the same folder, which is what lets
     streams resume from their checkpoints instead of starting over.
     """
-    digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\n".join([LAYOUT_VERSION, *inputs]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/cartwheel/{job}/{digest}"
