@@ -351,13 +351,22 @@ from bookings where customer_id is not null and payment_status = 'Success'
 
 
 def payment_breakdown(bookings: DataFrame) -> DataFrame:
-    """Successful bookings per payment method and all bookings per status, with shares."""
+    """Successful bookings per payment method and all bookings per status, with shares.
+
+    One dedup and one ``cube`` over (status, method) give both breakdowns; they are read off
+    the small cube in a single projection, so the bookings are aggregated once.
+    """
     b = unique_bookings(bookings)
-    method = value_counts(b.where(is_success()), "payment_method").select(
-        F.lit("method").alias("breakdown"), F.col("payment_method").alias("value"), "n", "share")
-    status = value_counts(b, "payment_status").select(
-        F.lit("status").alias("breakdown"), F.col("payment_status").alias("value"), "n", "share")
-    return method.unionByName(status)
+    g = b.cube("payment_status", "payment_method").agg(
+        F.count(F.lit(1)).alias("n_all"), F.count_if(is_success()).alias("n_ok"), F.grouping_id().alias("_g"))
+    # grouping id: 1 = per status (method rolled up), 2 = per method (status rolled up)
+    rows = g.select(
+        F.when(F.col("_g") == 1, "status").when(F.col("_g") == 2, "method").alias("breakdown"),
+        F.when(F.col("_g") == 1, F.col("payment_status")).when(F.col("_g") == 2, F.col("payment_method")).alias("value"),
+        F.when(F.col("_g") == 1, F.col("n_all")).when(F.col("_g") == 2, F.col("n_ok")).alias("n"))
+    rows = rows.where(F.col("breakdown").isNotNull() & F.col("value").isNotNull() & (F.col("n") > 0))
+    # at most (statuses + methods) rows: a window per breakdown is tiny
+    return rows.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("breakdown")))
 
 
 PAYMENT_BREAKDOWN_SQL = """
