@@ -195,16 +195,15 @@ def _session_event_counts(events: DataFrame, names: Sequence[str]) -> DataFrame:
 def event_reach(click_stream: DataFrame, bookings: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per event type: events, share, distinct shoppers reached and their share of all shoppers.
 
-    Events are deduplicated and counted per (session, event type) once; both the event counts
-    and the reach are read off that aggregate.
+    Counts need one row per event (a dedup); reach only needs distinct (session, event type)
+    pairs, which repeated rows do not change, so that branch skips the dedup shuffle.
     """
-    per_session = (unique_events(click_stream, F.col("event_name").isNotNull())
-                   .groupBy("session_id", "event_name").agg(F.count(F.lit(1)).alias("c")))
-    per_type = per_session.groupBy("event_name").agg(F.sum("c").alias("n"))
+    ev = unique_events(click_stream, F.col("event_name").isNotNull())
+    per_type = ev.groupBy("event_name").agg(F.count(F.lit(1)).alias("n"))
+    session_types = (click_stream.where(F.col("event_name").isNotNull())
+                     .select("session_id", "event_name").distinct())
     owners = session_owners(bookings)
-    # reading ``c`` keeps this branch's aggregate identical to the one above, so the planner
-    # can reuse its shuffle instead of aggregating the events twice
-    reached = (per_session.where(F.col("c") > 0).select("session_id", "event_name").join(owners, "session_id")
+    reached = (session_types.join(owners, "session_id")
                .select("event_name", "customer_id").distinct()
                .groupBy("event_name").agg(F.count(F.lit(1)).alias("shoppers")))
     n_shoppers = scalar(shoppers, F.count(F.lit(1)))
