@@ -78,9 +78,10 @@ WITH RECURSIVE state(word, pos, token, open) AS (
 SELECT word, list(token ORDER BY pos) AS ids FROM state WHERE NOT open GROUP BY word ORDER BY word
 """
 
+# Ids are put in order as numbers, and then looked up in the vocabulary, which is one long list.
 DECODE = """
-SELECT text, string_agg(v.bytes, '' ORDER BY pos) AS bytes
-FROM tokens t JOIN vocabulary v ON t.token = v.token GROUP BY text ORDER BY text
+SELECT text, array_to_string(list_transform(ids, lambda id: v.bytes[id + 1]), '') AS bytes
+FROM (SELECT text, list(token ORDER BY pos) AS ids FROM tokens GROUP BY text), vocabulary v ORDER BY text
 """
 
 
@@ -200,8 +201,8 @@ def decode_texts(coded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids"
     Ids outside the vocabulary stand for nothing. A column already named ``out`` is replaced.
     """
     # Bytes travel through SQL text as the characters 256 to 511, two bytes each in UTF-16.
-    vocabulary = pa.table({"token": pa.array(list(ranks.values()), pa.int32()),
-                           "bytes": ["".join(chr(256 + b) for b in token) for token in ranks]})
+    by_id = {rank: "".join(chr(256 + b) for b in token) for token, rank in ranks.items()}
+    vocabulary = pa.table({"bytes": [[by_id.get(i) for i in range(max(by_id, default=-1) + 1)]]})
     rest = [c for c in coded.columns if c != out]
     kinds = "".join(f"`{c}` {coded.schema[c].dataType.simpleString()}, " for c in rest)
 
