@@ -21,7 +21,7 @@ DEPTH = 5        # bytes of context
 EDGE = 0xFF      # before the first byte and after the last one; never part of UTF-8
 CHUNK_BYTES = 24 << 20  # text that one task scores together
 SUBTREE_KEYS = 200_000  # contexts weighed together, about; those after the same two bytes always are
-SLICE = 1 << 21  # bytes turned into context keys at a time
+SLICE = 1 << 20  # bytes turned into context keys at a time
 
 
 # -- keys ----------------------------------------------------------------------------------
@@ -48,6 +48,10 @@ def _word_key(word: bytes) -> int:
     return -(xxhash.xxh3_64_intdigest(word) >> 1) - 1
 
 
+def _raw(group: pa.Table) -> list[bytes]:
+    return [t or b"" for t in group.column("text").cast(pa.binary()).to_pylist()]
+
+
 def _slices(texts: list[bytes]):
     start, size = 0, 0
     for end, text in enumerate(texts, 1):
@@ -66,29 +70,30 @@ def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return k[first], np.add.reduceat(n, first)
 
 
+def _word_counts(texts: list[bytes], training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the distinct words and end marks, with their counts in the training texts."""
+    keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for s in _slices(texts):
+        words = Counter()
+        for text, train in zip(texts[s], training[s]):
+            found = text.lower().split()
+            found.append(b"")
+            words.update(found if train else dict.fromkeys(found, 0))
+        keys.append(np.fromiter(map(_word_key, words), np.int64, len(words)))
+        counts.append(np.fromiter(words.values(), np.int64, len(words)))
+    return _added(keys, counts)
+
+
 def _count_keys(group: pa.Table) -> pa.Table:
     """Distinct words and contexts of one chunk with their counts in its training texts."""
-    texts = [(t or "").encode() for t in group.column("text").to_pylist()]
-    training = group.column("training").to_numpy()
-    words, keys, counts = Counter(), [], []
-    for text, train in zip(texts, training):
-        found = text.lower().split()
-        found.append(b"")  # the end mark
-        if train:
-            words.update(found)
-        else:
-            words.update(dict.fromkeys(found, 0))
+    texts, training = _raw(group), group.column("training").to_numpy()
+    keys, counts = ([part] for part in _word_counts(texts, training))
     for part in (True, False):
         chosen = [t for t, train in zip(texts, training) if train == part]
         for s in _slices(chosen):
             k, n = np.unique(_context_keys(chosen[s])[0], return_counts=True)
             keys.append(k)
             counts.append(n * part)
-            if len(keys) > 8:
-                k, n = _added(keys, counts)
-                keys, counts = [k], [n]
-    keys.append(np.fromiter(map(_word_key, words), np.int64, len(words)))
-    counts.append(np.fromiter(words.values(), np.int64, len(words)))
     k, n = _added(keys, counts)
     chunk = group.column("chunk")[0].as_py()
     return pa.table({"chunk": np.full(len(k), chunk, np.int32), "key": k, "n": n})
@@ -195,33 +200,34 @@ def _byte_scores(top: np.ndarray):
 # -- scoring -------------------------------------------------------------------------------
 
 def _score_texts(tokens: int, vocabulary: int):
-    def scored(texts: pa.Table, values: pa.Table) -> pa.Table:
+    def scored(group: pa.Table, values: pa.Table) -> pa.Table:
         key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
         order = np.argsort(key)
         key, value = key[order], value[order]
-        raw = [(t or "").encode() for t in texts.column("text").to_pylist()]
-        scores = []
-        for s in _slices(raw):
-            keys, starts = _context_keys(raw[s])
-            scores.append(np.add.reduceat(value[np.searchsorted(key, keys)], starts))
-
-        class Counts(dict):
-            def __missing__(self, word):
-                count = self[word] = value[np.searchsorted(key, _word_key(word))]
-                return count
-
-        counts, n_tokens, n_known, base = Counts(), [], [], []
-        for text in raw:
-            words = text.lower().split()
-            words.append(b"")
-            c = np.fromiter(map(counts.__getitem__, words), float, len(words))
-            n_tokens.append(len(words))
-            n_known.append(int(np.count_nonzero(c)))
-            base.append(float(np.log10((c + 1) / (tokens + vocabulary + 1)).sum()))
-        return pa.table({"id": texts.column("id"), "training": texts.column("training"), "n_tokens": pa.array(n_tokens, pa.int64()),
-                         "n_known": pa.array(n_known, pa.int64()), "base_score": base,
-                         "score": np.concatenate(scores) if scores else np.empty(0),
-                         "n_bytes": pa.array([len(t) for t in raw], pa.int64())})
+        texts = _raw(group)
+        word_key, word_count = _word_counts(texts, group.column("training").to_numpy())
+        answered = np.searchsorted(word_key, key[:np.searchsorted(key, 0)])
+        word_count[answered] = value[:len(answered)]
+        base = np.log10((word_count + 1) / (tokens + vocabulary + 1))
+        columns = [[], [], [], []]
+        for s in _slices(texts):
+            keys, starts = _context_keys(texts[s])
+            columns[0].append(np.add.reduceat(value[np.searchsorted(key, keys)], starts))
+            found = [text.lower().split() for text in texts[s]]
+            distinct = {word: i for i, word in enumerate({b"", *(w for words in found for w in words)})}
+            place = np.searchsorted(word_key, np.fromiter(map(_word_key, distinct), np.int64, len(distinct)))
+            lengths = np.array([len(words) + 1 for words in found])
+            for words in found:
+                words.append(b"")
+            of = place[np.fromiter((distinct[w] for words in found for w in words), np.int64, lengths.sum())]
+            starts = np.cumsum(lengths) - lengths
+            columns[1].append(np.add.reduceat(base[of], starts))
+            columns[2].append(np.add.reduceat((word_count[of] > 0).astype(np.int64), starts))
+            columns[3].append(lengths)
+        score, base_score, n_known, n_tokens = (np.concatenate(c) for c in columns)
+        return pa.table({"id": group.column("id"), "training": group.column("training"), "n_tokens": n_tokens,
+                         "n_known": n_known, "base_score": base_score, "score": score,
+                         "n_bytes": pa.array([len(t) for t in texts], pa.int64())})
 
     return scored
 
@@ -261,7 +267,9 @@ def score_likelihood(docs: DataFrame, training: Column, id_col: str = "doc_id",
     summaries = contexts.applyInArrow(_summaries, "near int, node int, zeros double, ones double, total double")
     top = _top_of_tree(summaries.groupBy("near", "node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "total")]).collect())
     values = contexts.applyInArrow(_byte_scores(top), "key long, value double").union(words.select("key", F.col("n").cast("double")))
-    answers = asked.select("chunk", "key").join(values, "key")
+    # A chunk has counted its own words, so only words that others have too need an answer.
+    answers = (asked.join(values, "key").where((F.col("key") >= 0) | (F.col("value") > F.col("n")))
+               .select("chunk", "key", "value"))
     scored = (rows.groupBy("chunk").cogroup(answers.groupBy("chunk"))
               .applyInArrow(_score_texts(seen["tokens"], seen["words"]),
                             f"id {kind}, training boolean, n_tokens long, n_known long, base_score double, score double, n_bytes long"))
