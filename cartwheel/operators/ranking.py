@@ -24,6 +24,8 @@ def position_in_group(df: DataFrame, group: Sequence[str], hash_col: str, tiebre
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
     inner = Window.partitionBy(*group, "_bucket").orderBy(F.col(hash_col), F.col(tiebreak))
-    return (tagged.join(offsets, [*group, "_bucket"])
+    offsets = offsets.select(*[F.col(c).alias(f"_of_{c}") for c in (*group, "_bucket")], "_offset")
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*group, "_bucket")]  # nulls are a group too
+    return (tagged.join(offsets, same).drop(*[f"_of_{c}" for c in (*group, "_bucket")])
             .withColumn(out, (F.col("_offset") + F.row_number().over(inner) - 1).cast("long"))
             .drop("_bucket", "_offset"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import floor_days, part_of_day, weekday
 from cartwheel.operators.relational import drop_copies, keep_first, scalar, value_counts
-from cartwheel.session import job_dir
+from cartwheel.session import result_dir
 from cartwheel.sources.tables import Tables
 
 FACT_COLUMNS = ["order_id", "customer_unique_id", "customer_state", "customer_city",
@@ -397,9 +397,9 @@ def facts_from(spark: SparkSession, root: str) -> DataFrame:
     purchase); reading a written table keeps the five child reductions and joins to one run.
     """
     t = Tables(spark, root)
-    path = f"{job_dir(spark, 'order_facts', root)}/order_facts"
+    path = f"{result_dir(spark, 'order_facts', root)}/order_facts"
     order_facts(t.mp_orders, t.mp_order_items, t.mp_payments, t.mp_reviews, t.mp_products) \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -410,8 +410,8 @@ def order_facts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_360_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the 33-column profile per person, write it as a table and read it back."""
-    path = f"{job_dir(spark, 'customer_360_profile', root)}/customer_360"
-    customer_360(facts_from(spark, root)).write.mode("overwrite").parquet(path)
+    path = f"{result_dir(spark, 'customer_360_profile', root)}/customer_360"
+    customer_360(facts_from(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -718,7 +718,8 @@ def booking_lines(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
              .select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
                      F.col("_item.product_id").alias("product_id"), F.col("_item.quantity").alias("quantity"),
                      F.col("_item.item_price").alias("item_price"))
-             .withColumn("line_amount", F.col("quantity").cast("long") * F.col("item_price")))
+             .withColumn("line_amount", F.col("quantity").cast("long") * F.col("item_price"))
+             .select("booking_id", "position", *keep[1:], "product_id", "quantity", "item_price", "line_amount"))
     return lines, bad
 
 
@@ -737,11 +738,11 @@ from l
 
 def booking_lines_explode_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the booking line table and the quarantine of unparsable bookings; return the lines."""
-    from cartwheel.session import job_dir
-    out = job_dir(spark, "booking_lines", root)
+    from cartwheel.session import result_dir
+    out = result_dir(spark, "booking_lines", root)
     lines, bad = booking_lines(Tables(spark, root).bookings)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    lines.write.mode("overwrite").parquet(f"{out}/booking_lines")
+    bad.write.parquet(f"{out}/quarantine")
+    lines.write.parquet(f"{out}/booking_lines")
     return spark.read.parquet(f"{out}/booking_lines")
 
 

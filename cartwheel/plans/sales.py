@@ -156,7 +156,7 @@ def best_category_by_year(lineitem: DataFrame, orders: DataFrame, part: DataFram
     units = (lines.where(F.col("year").isNotNull() & F.col("category").isNotNull()
                          & F.col("l_quantity").isNotNull())
              .groupBy("year", "category").agg(F.sum("l_quantity").alias("units")))
-    return keep_group_max(units, ["year"], "units")
+    return keep_group_max(units, ["year"], "units").select("year", "category", "units")
 
 
 BEST_CATEGORY_BY_YEAR_SQL = """
@@ -251,7 +251,7 @@ def top_spender_by_country(orders: DataFrame, customer: DataFrame, nation: DataF
              .where(F.col("country").isNotNull())
              .groupBy("country", "c_custkey")
              .agg(F.sum(money("o_totalprice")).cast("decimal(18,2)").alias("spend")))
-    return keep_group_max(spend, ["country"], "spend")
+    return keep_group_max(spend, ["country"], "spend").select("country", "c_custkey", "spend")
 
 
 TOP_SPENDER_BY_COUNTRY_SQL = """

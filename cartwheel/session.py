@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -70,11 +71,28 @@ def shared_dir(spark: SparkSession) -> str:
 LAYOUT_VERSION = "2"
 
 
+def _file_version(spark: SparkSession, path: str) -> str:
+    """The path, with size and time of change if it is a single file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(target) or fs.getFileStatus(target).isDirectory():
+        return path
+    status = fs.getFileStatus(target)
+    return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+
+
+def result_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one written result, so that results handed out earlier stay readable."""
+    return f"{job_dir(spark, job, *inputs)}/{uuid.uuid4().hex}"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, below the shared folder.
 
     Rerunning the job over the same inputs lands in the same folder, which is what lets
-    streams resume from their checkpoints instead of starting over.
+    streams resume from their checkpoints instead of starting over. An input that is one file
+    counts as another input once the file is replaced; one that is a folder may gain files.
     """
-    digest = hashlib.sha1("\n".join([LAYOUT_VERSION, *inputs]).encode()).hexdigest()[:12]
+    versions = [_file_version(spark, path) for path in inputs]
+    digest = hashlib.sha1("\n".join([LAYOUT_VERSION, *versions]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/cartwheel/{job}/{digest}"

@@ -13,6 +13,8 @@ the price of dropping anything later than the bound.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +82,9 @@ def daily_booking_revenue(spark: SparkSession, bookings_path: str, out: str,
 
 
 def _publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write the current result table and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write the current result table to a folder of its own and read it back."""
+    path = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
