@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import col
 
-# Bare Python constants outside quotes: preceded by ':', '[', ',' and followed by ',', '}', ']'.
-_BARE = r"([:\[,]\s*){word}(\s*[,}}\]])"
+# A Python constant outside quotes. Each match starts where the last one ended and steps over
+# whole quoted texts, so a constant's name inside them stays as it is.
+_BARE = r"""\G((?:[^'"{first}]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|{first}(?!{rest}\b))*+){first}{rest}\b"""
+# \xa0 after an even number of backslashes; JSON writes it \u00a0.
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
 JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true",
                 "mode": "PERMISSIVE"}
@@ -22,11 +25,10 @@ BOOKING_ITEMS = "array<struct<product_id:bigint,quantity:int,item_price:bigint>>
 
 
 def python_literal_to_json(c: str | Column) -> Column:
-    out = col(c)
+    out = F.regexp_replace(col(c), _HEX_ESCAPE, r"$1\\u00$2")
     for word, repl in (("None", "null"), ("True", "true"), ("False", "false")):
-        pattern = _BARE.format(word=word)
-        # applied twice so that adjacent constants such as [None, None] are both rewritten
-        out = F.regexp_replace(F.regexp_replace(out, pattern, f"$1{repl}$2"), pattern, f"$1{repl}$2")
+        pattern = _BARE.replace("{first}", word[0]).replace("{rest}", word[1:])
+        out = F.regexp_replace(out, pattern, f"$1{repl}")
     return out
 
 

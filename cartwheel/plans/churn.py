@@ -185,11 +185,21 @@ def recency(wb: DataFrame, spend: DataFrame | None = None) -> DataFrame:
     return last.join(window_top(wb), KEYS).select(*KEYS, "customer_id", floor_days("last", "top").alias("recency"))
 
 
+def window_orders(wb: DataFrame) -> DataFrame:
+    """Orders of any status: one booking per shopper and created_at, the one with the smallest booking_id."""
+    return keep_first(wb.select(*KEYS, "customer_id", "created_at", "booking_id", "payment_method", "payment_status"),
+                      [*KEYS, "customer_id", "created_at"], ["booking_id"])
+
+
 def favourite_payment(wb: DataFrame) -> DataFrame:
-    """Most used payment method over orders (one per distinct created_at, smallest booking_id)."""
-    orders = keep_first(wb.select(*KEYS, "customer_id", "created_at", "booking_id", "payment_method"),
-                        [*KEYS, "customer_id", "created_at"], ["booking_id"])
-    return group_mode(orders, [*KEYS, "customer_id"], "payment_method", "fav_payment_method")
+    """Most used payment method over orders."""
+    return group_mode(window_orders(wb), [*KEYS, "customer_id"], "payment_method", "fav_payment_method")
+
+
+def order_count(wb: DataFrame) -> DataFrame:
+    """Successful orders; null for shoppers whose orders all failed."""
+    return (window_orders(wb).groupBy(*KEYS, "customer_id")
+            .agg(F.nullif(F.count_if(is_success()), F.lit(0)).alias("tot_order")))
 
 
 def distinct_products(wb: DataFrame, styles: DataFrame) -> DataFrame:
@@ -208,7 +218,7 @@ FEATURE_COLUMNS = (["tot_session", "tot_time_spent"] + [f"tot_{n.lower()}" for n
                       "tot_promo_amount", "avg_promo_amount", "std_promo_amount", "tot_shipment_fee",
                       "avg_shipment_fee", "std_shipment_fee", "avg_shipment_time", "num_promo_code_used",
                       "num_0_shipment_fee", "fav_payment_method", "fav_traffic_source", "recency",
-                      "n_distinct_products"])
+                      "n_distinct_products", "tot_order"])
 
 
 def _base(wb: DataFrame) -> DataFrame:
@@ -226,7 +236,8 @@ def window_features(bookings: DataFrame, click_stream: DataFrame, styles: DataFr
            .join(spend.drop("last"), k, "left")
            .join(favourite_payment(wb), k, "left")
            .join(recency(wb, spend), k, "left")
-           .join(distinct_products(wb, styles), k, "left"))
+           .join(distinct_products(wb, styles), k, "left")
+           .join(order_count(wb), k, "left"))
     out = out.withColumn("tot_session", F.coalesce("tot_session", F.lit(0)).cast("long")) \
         .withColumn("tot_time_spent", F.coalesce("tot_time_spent", F.lit(0.0)))
     for n in EVENT_NAMES:
@@ -282,6 +293,10 @@ def churn_recency(bookings, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return _single(recency(window_bookings(bookings, _one_window(start, end))))
 
 
+def churn_order_count(bookings, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _single(order_count(window_bookings(bookings, _one_window(start, end))))
+
+
 def churn_distinct_products(bookings, styles, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return _single(distinct_products(window_bookings(bookings, _one_window(start, end)), styles))
 
@@ -403,6 +418,10 @@ def churn_recency_job(spark: SparkSession, root: str) -> DataFrame:
     return churn_recency(Tables(spark, root).bookings)
 
 
+def churn_order_count_job(spark: SparkSession, root: str) -> DataFrame:
+    return churn_order_count(Tables(spark, root).bookings)
+
+
 def churn_distinct_products_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return churn_distinct_products(t.bookings, t.styles)
@@ -479,6 +498,11 @@ select customer_id, fav_payment_method, fav_traffic_source
 from (select distinct customer_id from b) left join pm using (customer_id) left join ts using (customer_id)
 """
 
+CHURN_ORDER_COUNT_SQL = _SQL_WINDOW + """,
+o as (select customer_id, created_at, arg_min(coalesce(payment_status, ''), booking_id) as status from b group by 1, 2)
+select customer_id, nullif(count(*) filter (where status = 'Success'), 0) as tot_order from o group by 1
+"""
+
 CHURN_RECENCY_SQL = _SQL_WINDOW + """,
 ok as (select * from b where payment_status = 'Success')
 select customer_id, cast(floor(epoch_us((select max(created_at) from ok) - max(created_at)) / 86400000000.0)

@@ -12,8 +12,8 @@ from cartwheel.sources.tables import Tables
 
 
 def answered(c_yes: str = "yes", c_no: str = "no"):
-    y, n = F.col(c_yes), F.col(c_no)
-    return ((y == 1) & (n == 0)) | ((y == 0) & (n == 1))
+    """Exactly one of the two answers is 1; the other may be null."""
+    return F.col(c_yes).eqNullSafe(1) != F.col(c_no).eqNullSafe(1)
 
 
 def response_rules(df: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ CONVERSION_BY_ARM_SQL = """
 with a as (select distinct on (auction_id) * from ad_responses)
 select experiment, count(*) as users, count(*) filter (where yes = 1) as successes,
        count(*) filter (where no = 1) as failures, count(*) filter (where yes = 1) / count(*) as rate
-from a where (yes = 1 and no = 0) or (yes = 0 and no = 1) group by experiment
+from a where (yes is not distinct from 1) <> (no is not distinct from 1) group by experiment
 """
 
 

@@ -363,18 +363,20 @@ def payment_breakdown(bookings: DataFrame) -> DataFrame:
         F.when(F.col("_g") == 1, "status").when(F.col("_g") == 2, "method").alias("breakdown"),
         F.when(F.col("_g") == 1, F.col("payment_status")).when(F.col("_g") == 2, F.col("payment_method")).alias("value"),
         F.when(F.col("_g") == 1, F.col("n_all")).when(F.col("_g") == 2, F.col("n_ok")).alias("n"))
-    rows = rows.where(F.col("breakdown").isNotNull() & F.col("value").isNotNull() & (F.col("n") > 0))
-    # at most (statuses + methods) rows: a window per breakdown is tiny
-    return rows.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("breakdown")))
+    # at most (statuses + methods) rows: a window per breakdown is tiny; its total includes bookings
+    # without a value, which form no row
+    rows = (rows.where(F.col("breakdown").isNotNull() & (F.col("n") > 0))
+            .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("breakdown"))))
+    return rows.where(F.col("value").isNotNull())
 
 
 PAYMENT_BREAKDOWN_SQL = """
 with b as (select distinct on (booking_id) * from bookings)
 select 'method' as breakdown, payment_method as value, count(*) as n,
-       count(*) / (select count(*) from b where payment_status = 'Success' and payment_method is not null) as share
+       count(*) / (select count(*) from b where payment_status = 'Success') as share
 from b where payment_status = 'Success' and payment_method is not null group by 2
 union all
-select 'status', payment_status, count(*), count(*) / (select count(*) from b where payment_status is not null)
+select 'status', payment_status, count(*), count(*) / (select count(*) from b)
 from b where payment_status is not null group by 2
 """
 

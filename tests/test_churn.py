@@ -11,6 +11,7 @@ CASES = [
     (churn.churn_event_counts_job, churn.CHURN_EVENT_COUNTS_SQL),
     (churn.churn_spend_features_job, churn.CHURN_SPEND_FEATURES_SQL),
     (churn.churn_favourites_job, churn.CHURN_FAVOURITES_SQL),
+    (churn.churn_order_count_job, churn.CHURN_ORDER_COUNT_SQL),
     (churn.churn_recency_job, churn.CHURN_RECENCY_SQL),
     (churn.churn_distinct_products_job, churn.CHURN_DISTINCT_PRODUCTS_SQL),
     (churn.churn_customer_snapshot_job, churn.CHURN_CUSTOMER_SNAPSHOT_SQL),
@@ -46,6 +47,18 @@ def test_labels_need_a_success_in_every_window(spark):
     assert got == {1: 0, 3: 1}
 
 
+def test_order_count_takes_one_booking_per_time_and_is_null_without_success(spark):
+    # made-up bookings: shopper 1 has two orders, one of them paid at the second attempt of the same
+    # moment; shopper 2 only failed
+    at = dt.datetime(2022, 6, 5)
+    rows = [("a", 1, at, "x", "Success"), ("a", 1, at, "x", "Success"), ("b", 1, at, "x", "Failed"),
+            ("c", 1, dt.datetime(2022, 6, 6), "x", "Success"), ("d", 2, at, "x", "Failed"), ("e", None, at, "x", "Success"),
+            ("f", 3, dt.datetime(2022, 7, 1), "x", "Success")]
+    df = spark.createDataFrame(rows, "booking_id string, customer_id long, created_at timestamp_ntz, "
+                                     "payment_method string, payment_status string")
+    assert {r.customer_id: r.tot_order for r in churn.churn_order_count(df).collect()} == {1: 2, 2: None}
+
+
 def test_multi_period_features_cover_each_window(spark, sf001):
     t = churn.Tables(spark, sf001)
     wide = churn.multi_period_features(t.bookings, t.click_stream, t.styles, "2022-01-01", "2022-07-01", 3)
@@ -61,6 +74,8 @@ def test_window_feature_row_agrees_with_the_single_feature_queries(spark, sf001)
     for r in churn.churn_session_features(t.bookings, t.click_stream).collect():
         assert wide[r.customer_id].tot_session == r.tot_session
         assert abs(wide[r.customer_id].tot_time_spent - r.tot_time_spent) < 1e-6
+    for r in churn.churn_order_count(t.bookings).collect():
+        assert wide[r.customer_id].tot_order == r.tot_order
     for r in churn.churn_recency(t.bookings).collect():
         assert wide[r.customer_id].recency == r.recency
     for r in churn.churn_favourites(t.bookings, t.click_stream).collect():

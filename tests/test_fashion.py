@@ -1,5 +1,6 @@
 import pytest
 
+from cartwheel.functions.literals import metadata_field
 from cartwheel.plans import fashion
 from tests.oracle import assert_matches_sql
 
@@ -74,3 +75,20 @@ def test_first_order_only_hides_a_failed_first_attempt(spark):
                                      "payment_status string, promo_code string")
     assert fashion.monthly_active_buyers(df).first().active_buyers == 2
     assert fashion.monthly_active_buyers(df, first_order_only=True).first().active_buyers == 1
+
+
+def test_search_terms_are_kept_as_typed(spark):
+    # made-up search terms with the names of constants, quotes, commas and escapes inside
+    terms = ["a, None, b", "True", "it's: None,", 'say "None", ok', "caf\xa0None", "back\\xa0slash", "N", "None " * 3000]
+    rows = [(str({"search_keywords": t, "other": None}), t) for t in terms]
+    df = spark.createDataFrame(rows, "event_metadata string, term string")
+    for r in df.select("term", metadata_field("event_metadata", "search_keywords").alias("found")).collect():
+        assert r.found == r.term
+
+
+def test_payment_shares_count_bookings_without_a_method(spark):
+    # made-up bookings: one of four successful ones has no payment method
+    rows = [("a", "x", "Success"), ("b", "x", "Success"), ("c", "y", "Success"), ("d", None, "Success"), ("e", "x", None)]
+    df = spark.createDataFrame(rows, "booking_id string, payment_method string, payment_status string")
+    got = {(r.breakdown, r.value): r.share for r in fashion.payment_breakdown(df).collect()}
+    assert got == {("method", "x"): 0.5, ("method", "y"): 0.25, ("status", "Success"): 0.8}

@@ -123,3 +123,11 @@ def test_ab_decision_matches_a_direct_computation(spark, request, which):
     assert math.isclose(row.chi2, chi2, rel_tol=1e-9)
     assert math.isclose(row.p_value, math.erfc(math.sqrt(chi2 / 2)), rel_tol=1e-9)
     assert math.isclose(row.rate_control, cy / (cy + cn)) and math.isclose(row.rate_exposed, ey / (ey + en))
+
+
+def test_one_answer_beside_a_null_counts(spark):
+    # made-up answers: yes beside null, both, neither, no
+    rows = [("a", "exposed", 1, None), ("b", "exposed", 1, 1), ("c", "exposed", 0, 0), ("d", "exposed", 0, 1)]
+    df = spark.createDataFrame(rows, "auction_id string, experiment string, yes int, no int")
+    got = experiment.conversion_by_arm(df).first()
+    assert (got.users, got.successes, got.failures, got.rate) == (2, 1, 1, 0.5)
