@@ -95,5 +95,5 @@ def pack_batches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def length_packing_job(spark: SparkSession, root: str) -> DataFrame:
-    """Bucket, batch and slot of every piece of every document."""
-    return pack_batches(read_corpus(spark, root)).drop("text")
+    """Every piece of every document with its bucket, batch and slot."""
+    return pack_batches(read_corpus(spark, root))
