@@ -6,7 +6,7 @@ import pytest
 
 from cartwheel.ml.features import assemble
 from cartwheel.ml.tuning import random_draws
-from cartwheel.plans import churn_models
+from cartwheel.plans import churn_models, fare_models
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +39,13 @@ def test_drawn_settings_can_be_fitted(shoppers, family):
         params = params | ({"maxIter": 2} if "gbt" in family else {})
         scored = churn_models.fit(family, shoppers.train, params, shoppers.features).transform(shoppers.train)
         assert scored.where("probability_1 BETWEEN 0 AND 1").count() == 120
+
+
+def test_fare_grids_score_every_setting(spark):
+    rows = [(i, float(i % 5), float(i % 11), float(100 * (i % 5) + i % 11)) for i in range(200)]
+    train = assemble(spark.createDataFrame(rows, "row_index long, a double, b double, price double"), ["a", "b"]).cache()
+    board = fare_models.tune(train, fare_models._tree, fare_models.TREE_GRID).collect()
+    assert len({r["params"] for r in board}) == 32 and all(r["cv_mean"] is not None for r in board)
+    small = fare_models.FOREST_GRID | {"numTrees": [2, 3]}
+    assert len(fare_models.tune(train, fare_models._forest, small).collect()) == 36
+    assert fare_models.FOREST_GRID["numTrees"] == [100, 125]
