@@ -71,14 +71,20 @@ def shared_dir(spark: SparkSession) -> str:
 LAYOUT_VERSION = "2"
 
 
-def _file_version(spark: SparkSession, path: str) -> str:
-    """The path, with size and time of change if it is a single file."""
+def _file_version(spark: SparkSession, path: str, every_file: bool = False) -> str:
+    """The path, with size and time of change if it is a single file, or of ``every_file`` in a folder."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(target) or fs.getFileStatus(target).isDirectory():
+    if not fs.exists(target):
         return path
     status = fs.getFileStatus(target)
-    return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+    if not status.isDirectory():
+        return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+    found, files = [], fs.listFiles(target, True) if every_file else None
+    while files and files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return "\n".join([path, *sorted(found)])
 
 
 def result_dir(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -86,13 +92,14 @@ def result_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{job_dir(spark, job, *inputs)}/{uuid.uuid4().hex}"
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+def job_dir(spark: SparkSession, job: str, *inputs: str, every_file: bool = False) -> str:
     """A stable folder for one job over given inputs, below the shared folder.
 
     Rerunning the job over the same inputs lands in the same folder, which is what lets
     streams resume from their checkpoints instead of starting over. An input that is one file
-    counts as another input once the file is replaced; one that is a folder may gain files.
+    counts as another input once the file is replaced; one that is a folder may gain files,
+    unless ``every_file`` in it counts, as a stored result of all its rows needs.
     """
-    versions = [_file_version(spark, path) for path in inputs]
+    versions = [_file_version(spark, path, every_file) for path in inputs]
     digest = hashlib.sha1("\n".join([LAYOUT_VERSION, *versions]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/cartwheel/{job}/{digest}"

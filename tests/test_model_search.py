@@ -49,3 +49,13 @@ def test_fare_grids_score_every_setting(spark):
     small = fare_models.FOREST_GRID | {"numTrees": [2, 3]}
     assert len(fare_models.tune(train, fare_models._forest, small).collect()) == 36
     assert fare_models.FOREST_GRID["numTrees"] == [100, 125]
+
+
+def test_selection_is_made_anew_when_a_table_folder_gains_rows(spark, tmp_path, monkeypatch):
+    made = []
+    monkeypatch.setattr(churn_models, "model_selection", lambda data: made.append(1) or spark.range(len(made)))
+    for name in ("bookings", "click_stream", "shoppers", "styles"):
+        spark.range(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = [churn_models.chosen_model(spark, str(tmp_path), None).count() for _ in range(2)]
+    spark.range(2).write.mode("append").parquet(f"{tmp_path}/bookings.parquet")
+    assert [*counts, churn_models.chosen_model(spark, str(tmp_path), None).count()] == [1, 1, 2]
