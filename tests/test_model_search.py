@@ -59,3 +59,12 @@ def test_selection_is_made_anew_when_a_table_folder_gains_rows(spark, tmp_path,
     counts = [churn_models.chosen_model(spark, str(tmp_path), None).count() for _ in range(2)]
     spark.range(2).write.mode("append").parquet(f"{tmp_path}/bookings.parquet")
     assert [*counts, churn_models.chosen_model(spark, str(tmp_path), None).count()] == [1, 1, 2]
+
+
+def test_boosted_trees_report_the_deep_final_fit(spark, shoppers, monkeypatch):
+    data = SimpleNamespace(train=shoppers.train, test=shoppers.train, features=shoppers.features)
+    monkeypatch.setattr(churn_models, "ChurnData", lambda tables: data)
+    monkeypatch.setattr(churn_models, "family_report", lambda data, family: churn_models.deep_final_report(data).limit(0))
+    monkeypatch.setattr(churn_models, "DEEP_FINAL", churn_models.DEEP_FINAL | {"maxIter": 3})
+    row, = churn_models.churn_boosted_trees_job(spark, "").collect()
+    assert row["family"] == "gbt_deep_final" and row["test_auc"] == 1.0
