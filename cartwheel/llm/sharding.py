@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import read_corpus
+from cartwheel.session import result_dir
+from cartwheel.sources.tables import table_path
 
 ROW_BYTES = 8  # counted for each record besides its text
 
@@ -27,6 +29,16 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     return F.array_max(draws)["shard"]
 
 
+def grown_shard(key: Column, shard: Column, shards: int, seed: int = 0) -> Column:
+    """The record's shard once there is one more than ``shards``."""
+    new = F.lit(shards)
+    return F.when(_draw(key, seed, new) >= _draw(key, seed, shard), new).otherwise(shard)
+
+
+def _size(text: Column) -> Column:
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long")
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
                         seed: int = 0, bucket_bytes: int = 32 << 20) -> DataFrame:
     """Two-pass external shuffle of whole records into ``shards`` shards.
@@ -42,7 +54,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", te
     ``grown_shard`` (the shard with one more shard in place). Null texts have no bytes; records
     with a null identifier share one shard; repeated rows all stay.
     """
-    size = (F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES).cast("long")
+    size = _size(F.col(text_col))
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, math.ceil(total / (shards * bucket_bytes)))
     key = F.col(id_col)
@@ -53,7 +65,6 @@ def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", te
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
                .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
-    new = F.lit(shards)
     shuffled = (rows.repartition(shards * buckets, "shard", "bucket")
                 .sortWithinPartitions("shard", "bucket", "mix", "key")
                 .groupBy("shard", "bucket")
@@ -61,8 +72,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", te
     return (shuffled.join(offsets, ["shard", "bucket"])
             .select("shard", "offset", F.posexplode("rows").alias("at", "row"))
             .select("row.record", "row.size", "shard", (F.col("offset") + F.col("at")).alias("slot"),
-                    F.when(_draw(F.col("row.key"), seed, new) >= _draw(F.col("row.key"), seed, F.col("shard")), new)
-                    .otherwise(F.col("shard")).alias("grown_shard")))
+                    grown_shard(F.col("row.key"), F.col("shard"), shards, seed).alias("grown_shard")))
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:
@@ -75,8 +85,13 @@ def write_shards(shuffled: DataFrame, path: str) -> None:
 
 
 def shard_assignment_job(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
-    """Shard and slot of every document, with its size and the CRC-32 of its text."""
-    return shuffle_into_shards(read_corpus(spark, root), shards).select(
-        F.col("record.doc_id").alias("doc_id"), "size",
-        F.crc32(F.coalesce("record.text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+    """Write the shards; shard and slot of every written document, with its size and the CRC-32 of its text."""
+    shuffled = shuffle_into_shards(read_corpus(spark, root), shards)
+    path = f"{result_dir(spark, 'training_shards', table_path(root, 'documents'))}/shards"
+    write_shards(shuffled, path)
+    written = spark.read.schema(shuffled.select("slot", "record", "shard").schema).parquet(path)
+    doc_id, text = F.col("record.doc_id"), F.col("record.text")
+    return written.select(
+        doc_id.alias("doc_id"), _size(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", grown_shard(doc_id, F.col("shard"), shards).alias("grown_shard"))
