@@ -25,12 +25,17 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 
 WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+# Random letters change case far more often than names joined from words: seven capitals at most three
+# small letters apart, or two single small letters between capitals.
+MIXED_CASE = r"(?:[A-Z][a-z]{0,3}){7}|[A-Z][a-z][A-Z].*[A-Z][a-z][A-Z]"
 # Character classes of a candidate, tried in turn: (pattern, least entropy in bits per character
-# of a window). Only strings with letters and digits belong to one, so words and numbers do not.
+# of a window). Strings with letters and digits belong to one, and letters alone only if their case
+# is mixed as above, so words, joined names and numbers do not.
 CLASSES = (
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+$", 3.5),
     (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.7),
+    (rf"^(?=.*[a-z])(?=.*(?:{MIXED_CASE}))[A-Za-z]+$", 3.5),
 )
 # Strings that look random and are no secrets: identifiers in UUID form, file paths, names joined
 # from words and numbers, and values marked as samples.
