@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import materialise, read_corpus
 from cartwheel.llm.components import connected_components
+from cartwheel.llm.ngram_join import count_shingles, frequencies, link_texts
+from cartwheel.llm.shingles import WordHashes, sent_if_small, shingle_hashes, similar_pairs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -21,36 +23,6 @@ BANDS, ROWS = 40, 6
 # Share of equal minima below which a pair is not worth an exact comparison, as a distance from
 # the threshold: five standard deviations of the estimate from 240 minima.
 MARGIN = 0.13
-SMALL_IDS = 1_000_000  # up to so many identifiers (8 MB) are sent to every executor
-FIRST_QUOTA = 8        # members of an open bucket compared in its first extra round
-REMEMBERED = 400_000   # word hashes kept by a task
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, computed once each."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word) >> 1
-        return value
-
-
-def shingle_hashes(text: str | None, width: int, hashes: _WordHashes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the runs of ``width`` words; of all words if fewer.
-
-    Words stand between ASCII white space, with A-Z lower-cased.
-    """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-    width = min(width, len(h))
-    mixed = np.full(len(h) - width + 1, width, dtype=np.uint64)
-    for j in range(width):
-        mixed = (mixed ^ h[j:len(h) - width + 1 + j]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
 
 
 def _hash_family() -> tuple[np.ndarray, np.ndarray]:
@@ -75,9 +47,9 @@ def _sketch(width: int):
     weights = np.random.default_rng(21).integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sketch(batches):
-        hashes = _WordHashes()
+        hashes = WordHashes()
         for batch in batches:
-            n, digest, bands, marks = [], [], [], []
+            n, digest, bands, signatures = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_hashes(text.as_py(), width, hashes)
                 least = minima(shingles, family)
@@ -85,11 +57,11 @@ def _sketch(width: int):
                 n.append(len(shingles))
                 digest.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 bands.append((keys ^ keys >> np.uint64(31)).view(np.int64) if len(shingles) else np.empty(0, np.int64))
-                marks.append(least.astype(np.uint8).tobytes())
+                signatures.append(least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                ["id", "n", "digest", "bands", "marks"])
+                [batch.column("id"), batch.column("mark"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                ["id", "mark", "n", "digest", "bands", "minima"])
 
     return sketch
 
@@ -101,113 +73,96 @@ def _promising(least: float):
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                        for c in ("marks_a", "marks_b"))
+                        for c in ("minima_a", "minima_b"))
                 yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
 
     return promising
 
 
-def _shingle_sets(width: int):
-    def sets(batches):
-        hashes = _WordHashes()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([shingle_hashes(t.as_py(), width, hashes).tobytes()
-                                               for t in batch.column("text")], pa.binary())], ["id", "shingles"])
-
-    return sets
-
-
-def _similar(percent: int):
-    """Pairs with 100 * intersection >= percent * union, on the full sets."""
-
-    def similar(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
-                common = len(a) + len(b) - len(np.union1d(a, b))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return similar
-
+def _link(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of all rows, the classes of equal shingle sets, and links (a, b) between class keys.
 
-def _verified(pairs: DataFrame, sketches: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) that are similar: first by signature, then on their full sets."""
-    marks = sketches.select("id", "marks")
+    A row is known by its identifier and the hash of its text (``id``, ``mark``), a class by the
+    least of its rows.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
+    sketches = materialise(rows.mapInArrow(
+        _sketch(width), "id long, mark long, n long, digest binary, bands array<long>, minima binary"), "sketches")
+    usable = sketches.where("n > 0 AND id IS NOT NULL")
+    classes = materialise(usable.groupBy("digest").agg(F.min(F.struct("id", "mark")).alias("head"))
+                          .select("digest", "head.*", F.monotonically_increasing_id().alias("key")), "classes")
+    keys = classes.select("id", "mark", "key")
+    heads = materialise(usable.select("id", "mark", "bands", "minima").join(keys, ["id", "mark"]).dropDuplicates(["key"])
+                        .select("key", "bands", "minima"), "class-sketches")
+    banded = heads.select("key", F.explode("bands").alias("band"))
+    crowded = banded.groupBy("band").agg(F.min("key").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    met = materialise(banded.join(crowded, "band"), "buckets")
+    pairs = met.where("key <> pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct()
+    signatures = heads.select("key", "minima")
     likely = materialise(
-        pairs.join(marks.withColumnsRenamed({"id": "a", "marks": "marks_a"}), "a")
-        .join(marks.withColumnsRenamed({"id": "b", "marks": "marks_b"}), "b")
-        .select("a", "b", "marks_a", "marks_b").mapInArrow(_promising(percent / 100 - MARGIN), "a long, b long"),
+        pairs.join(signatures.withColumnsRenamed({"key": "a", "minima": "minima_a"}), "a")
+        .join(signatures.withColumnsRenamed({"key": "b", "minima": "minima_b"}), "b")
+        .select("a", "b", "minima_a", "minima_b").mapInArrow(_promising(percent / 100 - MARGIN), "a long, b long"),
         "likely-pairs")
-    ids = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-    ids = F.broadcast(ids) if likely.count() <= SMALL_IDS // 2 else ids
-    sets = materialise(rows.join(ids, "id", "left_semi").mapInArrow(_shingle_sets(width), "id long, shingles binary"),
-                       "shingle-sets")
-    return materialise(
-        likely.join(sets.withColumnsRenamed({"id": "a", "shingles": "shingles_a"}), "a")
-        .join(sets.withColumnsRenamed({"id": "b", "shingles": "shingles_b"}), "b")
-        .select("a", "b", "shingles_a", "shingles_b").mapInArrow(_similar(percent), "a long, b long"), "links")
+    texts = rows.join(sent_if_small(keys), ["id", "mark"]).select("key", "text")
+    links = similar_pairs(likely, texts, width, percent)
+    placed = (met.where("size > 2").select("band", "key")
+              .join(connected_components(links), F.col("key") == F.col("node"), "left")
+              .select("band", "key", F.coalesce("component", "key").alias("component")))
+    still_open = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("open")).where("open")
+    left = materialise(placed.join(still_open, "band", "left_semi").select("key").distinct(), "open-classes")
+    rest = rows.join(sent_if_small(keys.join(left, "key")), ["id", "mark"])
+    frequency = frequencies(count_shingles(rest, width))
+    return sketches, classes, links.union(link_texts(rest.select("key", "text"), frequency, 0, width, percent))
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                          percent: int = 80) -> DataFrame:
     """Link texts whose word shingles overlap by at least ``percent`` and group what is linked.
 
-    Texts with equal sets form one class, and its smallest identifier stands for it. Classes
-    that share a band of minima meet in a bucket. A bucket never makes all its pairs: one member
-    is compared with the others, links join components, and only buckets that still hold several
-    components go on, with eight times as many members compared in each round, until every member
-    outside the bucket's largest component has been compared with all others. So a large group
-    of copies costs a few comparisons per text, and no link between a bucket's components is lost.
+    Texts with equal sets form one class. Classes that share a band of minima meet in a bucket,
+    which never makes all its pairs: its first member is compared with the others, and links join
+    components. The members of buckets that then still hold several components are joined on their
+    rarest shingles, which finds every link that is left among them.
 
     Returns ``id_col`` (a long), ``n_shingles``, ``component_id`` (the smallest identifier
     reachable over links) and ``kept`` (whether the row has it), one row per input row. Texts
     without words, or null, have no shingles and no links. Rows with a null identifier are not
     compared and stay, with a null component. Rows that repeat an identifier share its links.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = materialise(rows.mapInArrow(
-        _sketch(width), "id long, n long, digest binary, bands array<long>, marks binary"), "sketches")
-    usable = sketches.where("n > 0 AND id IS NOT NULL")
-    classes = usable.groupBy("digest").agg(F.min("id").alias("first_id"))
-    members = usable.select("id", "digest").join(classes, "digest").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
-    same = materialise(members.distinct(), "equal-sets")
-    heads = usable.join(same.where("a = b").select(F.col("a").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    banded = heads.select("id", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    met = materialise(banded.join(crowded, "band"), "buckets")
-    pairs = met.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(pairs, heads, rows, width, percent)
-    compared = met.where("id = pivot AND size > 2").select("band", "id")
-    met, quota = met.where("size > 2").select("band", "id"), FIRST_QUOTA
-    while True:
-        components = connected_components(links.union(same))
-        placed = (met.join(components, F.col("id") == F.col("node"), "left")
-                  .select("band", "id", F.coalesce("component", "id").alias("component")))
-        sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        still_open = (sizes.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
-                                                F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-        placed = materialise(placed.join(still_open, "band"), "open-buckets")
-        met = placed.select("band", "id")
-        turn = Window.partitionBy("band").orderBy(F.xxhash64("band", "id"))
-        chosen = materialise(placed.where("component <> main").join(compared, ["band", "id"], "left_anti")
-                             .select("band", "id", "component", F.row_number().over(turn).alias("turn"))
-                             .where(F.col("turn") <= quota).drop("turn"), "compared")
-        if chosen.isEmpty():
-            break
-        others = placed.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-        pairs = (chosen.join(others, "band").where("component <> other_component")
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        links = links.union(_verified(pairs, heads, rows, width, percent))
-        compared, quota = compared.union(chosen.select("band", "id")), quota * 8
-    return (sketches.select("id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
+    sketches, classes, links = _link(docs, id_col, text_col, width, percent)
+    ids = classes.select("key", "id")
+    linked = (links.join(ids.withColumnsRenamed({"key": "a", "id": "id_a"}), "a")
+              .join(ids.withColumnsRenamed({"key": "b", "id": "id_b"}), "b").select("id_a", "id_b"))
+    same = (sketches.where("n > 0 AND id IS NOT NULL").select("id", "digest")
+            .join(classes.select("digest", F.col("id").alias("head")), "digest").select("id", "head").distinct())
+    components = connected_components(linked.union(same).toDF("a", "b"))
+    return (sketches.select("id", "n").join(components, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                         percent: int = 80) -> DataFrame:
+    """The rows that stay, with all their columns: one text of each group of linked texts.
+
+    The text with the smallest identifier stays. Here an identifier links nothing, so that of two
+    different texts under one identifier the one that nothing resembles stays. Rows without
+    identifier or words stay, and so do rows that repeat one that stays.
+    """
+    sketches, classes, links = _link(docs, id_col, text_col, width, percent)
+    groups = classes.join(connected_components(links), F.col("key") == F.col("node"), "left").select(
+        "digest", "id", "mark", F.coalesce("component", "key").alias("component"))
+    stays = groups.groupBy("component").agg(F.min(F.struct("id", "mark")).alias("stays"))
+    gone = (sketches.where("n > 0 AND id IS NOT NULL").select("id", "mark", "digest")
+            .join(groups.join(stays, "component").select("digest", "stays"), "digest")
+            .where(F.struct("id", "mark") != F.col("stays")).select("id", "mark").distinct())
+    gone = sent_if_small(materialise(gone, "near-copies"))
+    same = (docs[id_col].cast("long") == gone["id"]) & (F.xxhash64(docs[text_col]) == gone["mark"])
+    return docs.join(gone, same, "left_anti")
+
+
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, by pairs of words."""
     return find_near_duplicates(read_corpus(spark, root), width=2)
