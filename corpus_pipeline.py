@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import materialise, read_corpus
 from cartwheel.llm.credentials import mask_credentials
 from cartwheel.llm.exact import drop_equal_texts
-from cartwheel.llm.near import find_near_duplicates
+from cartwheel.llm.near import drop_near_duplicates
 from cartwheel.llm.packing import pack_batches
 from cartwheel.llm.quality import score_quality, train_quality_model
 
@@ -31,8 +31,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group linked by 80% of equal five-word shingles."""
-    copies = find_near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
