@@ -7,18 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.operators.ranking import exact_quantiles
 from cartwheel.operators.relational import scalar
 
 
-def quantile_edges(df: DataFrame, column: str, q: int, exact: bool = True) -> Column:
-    """The inner edges (1/q ... (q-1)/q quantiles) of ``column`` as an array-valued scalar.
-
-    Exact edges use linear interpolation at position (n - 1)·p; ``exact=False`` switches to
-    ``percentile_approx`` for columns whose distinct values do not fit one task's memory.
-    """
-    ps = [i / q for i in range(1, q)]
-    agg = F.percentile(column, ps) if exact else F.percentile_approx(column, ps, 100000).cast("array<double>")
-    return scalar(df.where(F.col(column).isNotNull()), agg)
+def quantile_edges(df: DataFrame, column: str, q: int) -> Column:
+    """The inner edges (1/q ... (q-1)/q quantiles) of ``column`` as an array-valued scalar, exact,
+    with linear interpolation at position (n - 1)·p."""
+    names = [f"_edge{i}" for i in range(1, q)]
+    found = exact_quantiles(df, [], column, [i / q for i in range(1, q)], names)
+    return scalar(found, F.array(*names))
 
 
 def right_closed_bin(value: str | Column, edges: Column) -> Column:
@@ -28,9 +26,9 @@ def right_closed_bin(value: str | Column, edges: Column) -> Column:
     return (F.size(F.filter(edges, lambda e: e < v)) + 1).cast("int")
 
 
-def quantile_bins(df: DataFrame, column: str, q: int, out: str, exact: bool = True) -> DataFrame:
+def quantile_bins(df: DataFrame, column: str, q: int, out: str) -> DataFrame:
     """Add ``out``, the right-closed quantile bin (1..q) of ``column``."""
-    edges = quantile_edges(df, column, q, exact)
+    edges = quantile_edges(df, column, q)
     return (df.withColumn("_edges", edges).withColumn(out, right_closed_bin(column, F.col("_edges")))
             .drop("_edges"))
 

@@ -26,7 +26,9 @@ from cartwheel.functions.expressions import (MONTH_DAYS, YEAR_DAYS, elapsed_seco
                                              floor_days)
 from cartwheel.functions.literals import booking_items
 from cartwheel.operators.relational import group_mode, keep_first
+from cartwheel.operators.stats import woe_table
 from cartwheel.plans.fashion import EVENT_NAMES, explode_items, is_success
+from cartwheel.session import result_dir
 from cartwheel.sources.tables import Tables
 
 KEYS = ["snapshot", "period"]
@@ -393,8 +395,38 @@ def training_set(tables: Tables, train=TRAIN_SNAPSHOTS, test=TEST_SNAPSHOTS) ->
     return rows.where((F.col("split") == "train") | ~F.col("_unsourced")).drop("_unsourced")
 
 
+SCREENED = ["gender", "device_type", "home_location", "age", "account_length", *FEATURE_COLUMNS]
+
+
+def screening_rows(tables: Tables, starts=TRAIN_SNAPSHOTS) -> DataFrame:
+    """Labelled shoppers of one-month windows with every feature as it is, gaps included."""
+    snaps = monthly_snapshots(starts)
+    feats = window_features(tables.bookings, tables.click_stream, tables.styles, snapshot_windows(snaps)).drop("period")
+    attrs = snapshot_customers(tables.shoppers, [e for _, e in snaps])
+    k = ["snapshot", "customer_id"]
+    return labels(tables.bookings, snaps).join(attrs, k, "left").join(feats, k, "left")
+
+
+def feature_screening(rows: DataFrame, features: Sequence[str] = SCREENED, target: str = "churn") -> DataFrame:
+    """Information value of each feature against a 0/1 target, and its number of distinct values.
+
+    Every value is a bin, and so is null; doubles are rounded to 6 decimals first.
+    """
+    kinds = dict(rows.dtypes)
+    rounded = rows.select(target, *[(F.round(c, 6) + 0.0).alias(c) if kinds[c] == "double" else c for c in features])
+    return woe_table(rounded, features, target).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n_values"), F.sum("iv").alias("iv"))
+
+
 # --- jobs over a folder of tables ----------------------------------------------------------
 
+def churn_feature_screening_job(spark: SparkSession, root: str) -> DataFrame:
+    """Information value of every churn feature over the training months."""
+    path = f"{result_dir(spark, 'churn_screening_rows', root)}/rows"  # read several times
+    screening_rows(Tables(spark, root)).write.parquet(path)
+    return feature_screening(spark.read.parquet(path))
+
+
 def churn_session_features_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return churn_session_features(t.bookings, t.click_stream)

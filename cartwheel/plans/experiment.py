@@ -61,9 +61,9 @@ def ab_test(df: DataFrame, control: str = "control", exposed: str = "exposed", a
         F.count_if((y == 0) & (n == 0)).alias("n_no_answer"),
         F.count_if((y == 1) & (n == 1)).alias("n_contradictions"),
         F.count_if(keep & (arm == control) & (y == 1)).alias("_cy"),
-        F.count_if(keep & (arm == control) & (y == 0)).alias("_cn"),
+        F.count_if(keep & (arm == control) & ~y.eqNullSafe(1)).alias("_cn"),
         F.count_if(keep & (arm == exposed) & (y == 1)).alias("_ey"),
-        F.count_if(keep & (arm == exposed) & (y == 0)).alias("_en"))
+        F.count_if(keep & (arm == exposed) & ~y.eqNullSafe(1)).alias("_en"))
     cy, cn, ey, en = [F.col(c).cast("double") for c in ("_cy", "_cn", "_ey", "_en")]
     test = chi_square_2x2(cy, cn, ey, en)
     out = counts.select(

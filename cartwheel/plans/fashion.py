@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import (YEAR_DAYS, MONTH_DAYS, floor_date_units,
+from cartwheel.functions.expressions import (YEAR_DAYS, MONTH_DAYS, money, floor_date_units,
                                              floor_days, month_start, weekday)
 from cartwheel.functions.literals import booking_items, metadata_field
 from cartwheel.operators.relational import (drop_copies, keep_first, scalar, top_k, top_per_group,
@@ -788,3 +788,46 @@ r as (select *, cast(row_number() over (partition by gender, adult order by unit
       from u)
 select gender, adult, rank, article_type, units from r where rank <= 5
 """
+
+
+def numbered_regions(shoppers: DataFrame, regions: int = 6) -> DataFrame:
+    """A stand-in mapping (``home_location``, ``region``): provinces in order, dealt to R0, R1 and so on."""
+    places = shoppers.agg(F.sort_array(F.collect_set("home_location")).alias("places"))  # as many as provinces
+    return places.select(F.posexplode("places").alias("i", "home_location")).select(
+        "home_location", F.concat(F.lit("R"), F.col("i") % regions).alias("region"))
+
+
+def sales_by_region(bookings: DataFrame, shoppers: DataFrame, regions: DataFrame, other: str = "other") -> DataFrame:
+    """Buyers, successful bookings and revenue per home region and year, with the region's share of the year.
+
+    ``regions`` maps ``home_location`` to ``region``. Shoppers without a mapped province, and
+    customers who are no shoppers, belong to ``other``.
+    """
+    homes = (shoppers.select("customer_id", "home_location").dropDuplicates(["customer_id"])
+             .join(regions, "home_location").select("customer_id", "region"))
+    ok = unique_bookings(bookings, F.col("customer_id").isNotNull() & F.col("created_at").isNotNull() & is_success())
+    per = (ok.join(homes, "customer_id", "left")
+           .groupBy(F.coalesce("region", F.lit(other)).alias("region"), F.year("created_at").alias("year"))
+           .agg(F.count_distinct("customer_id").alias("buyers"), F.count(F.lit(1)).alias("n_bookings"),
+                F.coalesce(F.sum(money("total_amount")), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+    year = F.sum(F.col("revenue").cast("double")).over(Window.partitionBy("year"))  # a row per region
+    return per.withColumn("revenue_share", F.when(year != 0, F.col("revenue").cast("double") / year))
+
+
+SALES_BY_REGION_SQL = """
+with r as (select home_location, 'R' || ((row_number() over (order by home_location) - 1) % 6) as region
+           from (select distinct home_location from shoppers where home_location is not null)),
+b as (select distinct on (booking_id) * from bookings),
+p as (select coalesce(region, 'other') as region, year(created_at) as year, count(distinct customer_id) as buyers,
+             count(*) as n_bookings, coalesce(sum(cast(total_amount as decimal(18,2))), 0) as revenue
+      from b left join (select distinct on (customer_id) customer_id, home_location from shoppers) s using (customer_id)
+      left join r using (home_location)
+      where payment_status = 'Success' and b.customer_id is not null and created_at is not null group by 1, 2)
+select *, revenue / nullif(sum(revenue) over (partition by year), 0) as revenue_share from p
+"""
+
+
+def sales_by_region_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per home region and year, provinces grouped by the stand-in mapping."""
+    t = Tables(spark, root)
+    return sales_by_region(t.bookings, t.shoppers, numbered_regions(t.shoppers))

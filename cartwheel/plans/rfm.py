@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import floor_days
 from cartwheel.operators.binning import right_closed_bin
+from cartwheel.operators.ranking import exact_quantiles
 from cartwheel.operators.relational import scalar
 from cartwheel.functions.literals import booking_items
 from cartwheel.plans.fashion import is_success, unique_bookings
@@ -28,6 +29,9 @@ SEGMENTS = {
 }
 
 
+MEASURES = ("recency", "frequency", "monetary")
+
+
 def rfm_table(bookings: DataFrame, frequency: str = "bookings") -> DataFrame:
     """Per shopper with a success: recency (days), frequency, monetary (amount).
 
@@ -44,15 +48,19 @@ def rfm_table(bookings: DataFrame, frequency: str = "bookings") -> DataFrame:
     return per.select("customer_id", floor_days("_last", latest).alias("recency"), "frequency", "monetary")
 
 
-def rfm_scores(bookings: DataFrame, exact: bool = True, frequency: str = "bookings") -> DataFrame:
+def _measures(rfm: DataFrame, *keep: str) -> DataFrame:
+    """One row per shopper and measure (``measure``: its name, ``value``)."""
+    return rfm.select(*keep, F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                                                for m in MEASURES])))
+
+
+def rfm_scores(bookings: DataFrame, frequency: str = "bookings") -> DataFrame:
     """Quintile scores (recency reversed) and the three-digit code."""
     rfm = rfm_table(bookings, frequency)
-    ps = [0.2, 0.4, 0.6, 0.8]
-    pct = (lambda c: F.percentile(c, ps)) if exact else \
-        (lambda c: F.percentile_approx(c, ps, 100000).cast("array<double>"))
-    # all fifteen edges come from one scalar subquery over the per-shopper table
-    edges = scalar(rfm, F.struct(pct("recency").alias("r"), pct("frequency").alias("f"),
-                                 pct("monetary").alias("m")))
+    names = ["e1", "e2", "e3", "e4"]
+    found = exact_quantiles(_measures(rfm), ["measure"], "value", [0.2, 0.4, 0.6, 0.8], names)
+    # three rows of edges, read as one value
+    edges = scalar(found, F.struct(*[F.max(F.when(F.col("measure") == m, F.array(*names))).alias(m[0]) for m in MEASURES]))
     scored = (rfm.withColumn("_e", edges)
               .select("customer_id", "recency", "frequency", "monetary",
                       (F.lit(6) - right_closed_bin("recency", F.col("_e.r"))).cast("int").alias("r_score"),
@@ -90,11 +98,15 @@ def rfm_segmentation(bookings: DataFrame) -> DataFrame:
 
 def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     """Mean, median, min, max and count of R, F, M per segment, and percent of shoppers."""
-    aggs = []
-    for m in ("recency", "frequency", "monetary"):
-        aggs += [F.avg(m).alias(f"{m}_mean"), F.median(m).alias(f"{m}_median"),
-                 F.min(m).alias(f"{m}_min"), F.max(m).alias(f"{m}_max")]
+    aggs, medians = [], []
+    for m in MEASURES:
+        aggs += [F.avg(m).alias(f"{m}_mean"), F.min(m).alias(f"{m}_min"), F.max(m).alias(f"{m}_max")]
+        medians.append(F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"{m}_median"))
+    middle = (exact_quantiles(_measures(segments, "segment"), ["segment", "measure"], "value", [0.5], ["median"])
+              .groupBy(F.col("segment").alias("_segment")).agg(*medians))
     per = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("n_shoppers"), *aggs)
+    per = per.join(middle, F.col("segment").eqNullSafe(F.col("_segment"))).select("segment", "n_shoppers", *[
+        f"{m}_{x}" for m in MEASURES for x in ("mean", "median", "min", "max")])
     total = scalar(segments, F.count(F.lit(1)))
     return per.withColumn("pct_shoppers", F.round(F.lit(100.0) * F.col("n_shoppers") / total, 3))
 

@@ -207,6 +207,10 @@ from g
 """
 
 
+ADJACENT_YEAR_GROWTH_SQL = CATEGORY_YOY_GROWTH_SQL.replace(
+    "lag(units) over (order by year)", "(select p.units from u p where p.year = u.year - 1)")
+
+
 def category_year_pivot(lineitem: DataFrame, orders: DataFrame, part: DataFrame,
                         prefix: str = "PROMO", years: Sequence[int] = YEARS) -> DataFrame:
     """One row of focus-category line counts, one column per listed year."""
@@ -287,6 +291,9 @@ select month, revenue, sum(revenue) over (order by month) as cumulative from m
 """
 
 
+SEVEN_MONTH_REVENUE_SQL = TRAILING_MONTHS_REVENUE_SQL.replace("interval 5 month", "interval 6 month")
+
+
 def quarterly_revenue(orders: DataFrame) -> DataFrame:
     """Revenue per calendar quarter, running total and percent change from the prior quarter."""
     q = (orders.where(F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull())
@@ -424,3 +431,14 @@ def rep_workload_job(spark: SparkSession, root: str) -> DataFrame:
 
 def above_global_average_job(spark: SparkSession, root: str) -> DataFrame:
     return above_global_average(Tables(spark, root).part)
+
+
+def adjacent_year_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    """Units of the focus category against the calendar year before; empty after a year without sales."""
+    t = Tables(spark, root)
+    return category_yoy_growth(t.lineitem, t.orders, t.part, adjacent=True)
+
+
+def seven_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue and running total over the last seven calendar months."""
+    return trailing_months_revenue(Tables(spark, root).orders, months=7)

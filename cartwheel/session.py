@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,6 +88,21 @@ def _file_version(spark: SparkSession, path: str, every_file: bool = False) -> s
     return "\n".join([path, *sorted(found)])
 
 
+def stored_table(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept at ``path`` below a job's folder; made and written there if no finished write left one.
+
+    Every write has a folder of its own, so an interrupted one is neither read nor in the way.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in sorted(fs.listStatus(folder), key=lambda s: s.getPath().getName()) if fs.exists(folder) else []:
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return spark.read.parquet(status.getPath().toString())
+    target = f"{path}/{uuid.uuid4().hex}"
+    make().write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def result_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A new folder for one written result, so that results handed out earlier stay readable."""
     return f"{job_dir(spark, job, *inputs)}/{uuid.uuid4().hex}"

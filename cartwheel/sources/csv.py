@@ -37,5 +37,6 @@ def read_ragged_csv(spark: SparkSession, path: str, schema: StructType, glue: st
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    """Part files with a header each, in a new folder; quotes inside a field are doubled."""
+    df.write.option("header", True).option("sep", sep).option("escape", '"').csv(path)
 

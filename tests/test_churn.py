@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import Row
@@ -101,3 +102,23 @@ def test_snapshot_customers_match_single_snapshots(spark, odd):
     one = churn.customer_snapshot(t.shoppers, "2022-01-01")
     assert stacked.where("snapshot = '2022-01-01'").drop("snapshot").exceptAll(one).count() == 0
     assert stacked.where("snapshot = '2022-01-01'").count() == one.count()
+
+
+def test_information_value_of_made_up_features(spark):
+    rows = [("x", 1.0000001, 0), ("x", 1.0000002, 0), ("y", 1.0, 1), (None, 2.0, 0), (None, None, 1), ("y", -0.0, 1), ("x", 0.0, 0)]
+    found = {r["feature"]: (r["n_values"], r["iv"]) for r in churn.feature_screening(
+        spark.createDataFrame(rows, "t string, v double, churn int"), ["t", "v"]).collect()}
+    good, bad = 4, 3
+    expected_t = (1 / good - 1 / bad) * math.log((1 / good) / (1 / bad))  # only the missing value has both labels
+    expected_v = ((2 / good - 1 / bad) * math.log((2 / good) / (1 / bad))
+                  + (1 / good - 1 / bad) * math.log((1 / good) / (1 / bad)))
+    assert found["t"] == (3, pytest.approx(expected_t)) and found["v"] == (4, pytest.approx(expected_v))
+
+
+def test_screening_covers_every_labelled_shopper(spark, sf0001):
+    tables = churn.Tables(spark, sf0001)
+    starts = churn.TRAIN_SNAPSHOTS[:2]
+    rows = churn.screening_rows(tables, starts).collect()
+    expected = sum(churn.churn_labels(tables.bookings, s, churn.add_months(churn.as_date(s), 1)).count() for s in starts)
+    assert len(rows) == expected and all(r["tot_session"] is not None for r in rows)
+    assert len(churn.SCREENED) == 36

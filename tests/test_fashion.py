@@ -22,6 +22,7 @@ CASES = [
     (fashion.promo_seasonality_job, fashion.PROMO_SEASONALITY_SQL),
     (fashion.keyword_affinity_job, fashion.KEYWORD_AFFINITY_SQL),
     (fashion.successful_booking_lines_job, fashion.SUCCESSFUL_BOOKING_LINES_SQL),
+    (fashion.sales_by_region_job, fashion.SALES_BY_REGION_SQL),
     (fashion.cohort_retention_job, fashion.COHORT_RETENTION_SQL),
 ]
 

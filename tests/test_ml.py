@@ -2,12 +2,15 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.ml import metrics
 from cartwheel.ml.metrics import classification_report, regression_metrics, roc_auc
 from cartwheel.ml.mlp import fit_mlp
 from cartwheel.ml.naive_bayes import fit_gaussian_nb
 from cartwheel.ml.tuning import grid, random_draws, with_folds
+from cartwheel.operators import ranking
 
 
 def test_hard_label_auc_is_balanced_accuracy(spark):
@@ -72,23 +75,35 @@ def test_folds_and_search_spaces_are_deterministic(spark):
     assert random_draws({"c": ("log", 1e-3, 1.0)}, 4, 9) == random_draws({"c": ("log", 1e-3, 1.0)}, 4, 9)
 
 
-def test_per_class_report_and_roc_curve(spark):
-    from cartwheel.ml.metrics import per_class_report, roc_curve
-    df = spark.createDataFrame([(1, 1.0, 0.9), (1, 0.0, 0.4), (0, 1.0, 0.6), (0, 0.0, 0.1), (0, 0.0, 0.2)],
+def test_reports_of_known_counts(spark):
+    df = spark.createDataFrame([(1, 1.0, 0.9), (1, 0.0, 0.4), (0, 1.0, 0.4), (0, 0.0, 0.1), (0, 0.0, 0.2)],
                                "y int, p double, s double")
-    rows = {r.cls: r for r in per_class_report(df, "y", "p").collect()}
-    assert rows["0"].precision == 2 / 3 and rows["0"].recall == 2 / 3 and rows["0"].support == 3
-    assert rows["macro"].f1 == (rows["0"].f1 + rows["1"].f1) / 2
-    assert abs(rows["weighted"].recall - rows["1"].accuracy) < 1e-12
-    curve = sorted((r.fpr, r.tpr) for r in roc_curve(df, "y", "s").collect())
-    assert curve[0] == (0.0, 0.5) and curve[-1] == (1.0, 1.0)
+    rows = {r["label"]: (r["precision"], r["recall"], r["f1"], r["support"]) for r in metrics.per_class_report(df, "y", "p").collect()}
+    assert rows == {"0": (2 / 3, 2 / 3, 2 / 3, 3), "1": (0.5, 0.5, 0.5, 2), "accuracy": (0.6, 0.6, 0.6, 5),
+                    "macro avg": pytest.approx((7 / 12, 7 / 12, 7 / 12, 5)), "weighted avg": pytest.approx((0.6, 0.6, 0.6, 5))}
+    assert sorted(map(tuple, metrics.confusion_counts(df, "y", "p").collect())) == [(0, 0, 2, 3), (0, 1, 1, 3), (1, 0, 1, 2), (1, 1, 1, 2)]
+    curve = {r["threshold"]: (r["true_positives"], r["false_positives"], r["tpr"]) for r in metrics.roc_curve(df, "y", "s").collect()}
+    assert curve == {None: (0, 0, 0.0), 0.9: (1, 0, 0.5), 0.4: (2, 1, 1.0), 0.2: (2, 2, 1.0), 0.1: (2, 3, 1.0)}
+
+
+def test_quantiles_of_crowded_and_missing_groups(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "RANGES", 7)
+    rng = np.random.default_rng(2)
+    groups = {"a": rng.normal(size=101).round(1), "b": np.full(50, 3.0), None: rng.exponential(size=4) * 1e6, "d": np.array([5.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [("a", None), ("e", None)], "g string, v double")
+    found = {r["g"]: r[1:] for r in ranking.exact_quantiles(df, ["g"], "v", [0, 0.1, 0.5, 1], ["p0", "p1", "p5", "p10"]).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g] == pytest.approx(np.quantile(values, [0, 0.1, 0.5, 1]).tolist())
+    every = np.concatenate(list(groups.values()))
+    assert ranking.exact_quantiles(df, [], "v", [0.3], ["q"]).first()["q"] == pytest.approx(np.quantile(every, 0.3))
 
 
 def test_auc_with_few_buckets_and_groups_matches_pairs(spark):
     rng = random.Random(5)
     rows = [(g, rng.randint(0, 1), round(rng.random(), 2)) for g in ("a", "b") for _ in range(150)]
     df = spark.createDataFrame(rows, "g string, y int, s double")
-    got = {r.g: r.auc for r in roc_auc(df, "y", "s", ["g"], buckets=7).collect()}
+    got = {r.g: r.auc for r in roc_auc(df, "y", "s", ["g"]).collect()}
     for g in ("a", "b"):
         pos = [s for gg, y, s in rows if gg == g and y == 1]
         neg = [s for gg, y, s in rows if gg == g and y == 0]

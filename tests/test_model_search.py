@@ -1,44 +1,92 @@
-"""Model searches: how far they reach, and that their settings can be fitted."""
+"""Model searches: how far they reach, and their fits against direct computations."""
 
-from types import SimpleNamespace
+import json
+import math
 
+import numpy as np
 import pytest
 
+from cartwheel.ml import boosting, search
 from cartwheel.ml.features import assemble
 from cartwheel.ml.tuning import random_draws
 from cartwheel.plans import churn_models, fare_models
 
 
 @pytest.fixture(scope="module")
-def shoppers(spark):
-    rows = [(f"k{i}", float(i % 7), float(i % 3), int(i % 7 > 3)) for i in range(120)]
-    train = assemble(spark.createDataFrame(rows, "_key string, a double, b double, churn int"), ["a", "b"]).cache()
-    return SimpleNamespace(train=train, features=["a", "b"])
-
-
-@pytest.mark.parametrize("family, draws, trees", [("logistic", 10, None), ("gaussian_nb", 25, None), ("gbt", 25, 400),
-                                                  ("gbt_deep", 15, 400), ("gbt_sampled", 25, 300)])
-def test_churn_search_covers_its_space(shoppers, monkeypatch, family, draws, trees):
-    seen = []
-
-    def record(framed, candidates, fit, score_frame, metric, folds):
-        seen.append((candidates, folds))
-        return framed
-
-    monkeypatch.setattr(churn_models, "cross_validate", record)
-    churn_models.search(shoppers, family)
-    (candidates, folds), = seen
-    assert folds == 5 and len({str(c) for c in candidates}) == draws
-    if trees:
-        assert max(churn_models.SPACES[family]["maxIter"]) == trees
-
-
-@pytest.mark.parametrize("family", list(churn_models.SPACES))
-def test_drawn_settings_can_be_fitted(shoppers, family):
-    for params in random_draws(churn_models.SPACES[family], 4, seed=1):
-        params = params | ({"maxIter": 2} if "gbt" in family else {})
-        scored = churn_models.fit(family, shoppers.train, params, shoppers.features).transform(shoppers.train)
-        assert scored.where("probability_1 BETWEEN 0 AND 1").count() == 120
+def table(spark):
+    """Made-up rows: label 1 if a is large, less often if b is."""
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(0, 9, 240), rng.normal(size=240)
+    rows = [(f"k{i}", float(x), float(y), int(x + y > 5)) for i, (x, y) in enumerate(zip(a, b))]
+    return spark.createDataFrame(rows, "k string, a double, b double, churn int")
+
+
+def test_folds_hold_their_share_of_both_labels(table):
+    rows = search.labelled_rows(table, ["a", "b"], "churn", "k", limit=10_000)
+    assert len(rows.y) == 240
+    counts = np.array([[np.sum((rows.fold == f) & (rows.y == y)) for y in (0, 1)] for f in range(5)])
+    assert (np.ptp(counts, axis=0) <= 1).all()
+    assert 40 < len(search.labelled_rows(table, ["a", "b"], "churn", "k", limit=80).y) < 120
+
+
+def test_one_split_is_the_best_of_all_splits():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(80, 3)), rng.integers(0, 2, 80)
+    edges = boosting.bin_edges(x)
+    trees, gains = boosting.fit_trees(boosting.binned(x, edges), y, trees=1, depth=1, rate=1.0, l2=2.0)
+    g, h = y.mean() - y, np.full(80, y.mean() * (1 - y.mean()))
+
+    def saved(rows):
+        return g[rows].sum() ** 2 / (h[rows].sum() + 2.0)
+
+    options = {(f, i): saved(x[:, f] <= e) + saved(x[:, f] > e) - saved(x[:, f] < np.inf)
+               for f in range(3) for i, e in enumerate(edges[f])}
+    f, cut = max(options, key=options.get)
+    assert (trees.feature[0, 1], trees.cut[0, 1]) == (f, cut) and gains[f] == pytest.approx(options[f, cut])
+    left = x[:, f] <= edges[f][cut]
+    expected = np.where(left, *[-g[s].sum() / (h[s].sum() + 2.0) for s in (left, ~left)]) + math.log(y.mean() / (1 - y.mean()))
+    margin, = trees.margins(boosting.binned(x, edges), [1])
+    assert np.allclose(margin, expected)
+
+
+def test_fewer_trees_are_the_first_of_more():
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(150, 4)), rng.integers(0, 2, 150)
+    bins = boosting.binned(x, boosting.bin_edges(x))
+    settings = {"depth": 4, "rate": 0.2, "leaves": 5, "row_share": 0.7, "column_share": 0.5, "l1": 0.1, "loss": "exponential"}
+    few, many = (boosting.fit_trees(bins, y, trees=n, **settings)[0] for n in (7, 30))
+    assert np.allclose(few.margins(bins, [7])[0], many.margins(bins, [7, 30])[0])
+    assert max(len(np.unique(leaf[leaf != 0])) for leaf in many.leaf) <= 5
+
+
+def test_every_drawn_setting_is_scored(table):
+    draws = {family: random_draws(space, churn_models.DRAWS[family]) for family, space in churn_models.SPACES.items()}
+    assert {f: len({json.dumps(d) for d in s}) for f, s in draws.items()} == {
+        "logistic_regression": 10, "gaussian_nb": 25, "gradient_boosting": 25, "deep_boosting": 15, "sampled_boosting": 25}
+    assert max(d["trees"] for s in draws.values() for d in s if "trees" in d) == 400
+    few = {family: s[:4] for family, s in draws.items()}
+    rows = search.labelled_rows(table, ["a", "b"], "churn", "k", limit=10_000)
+    board = search.random_search(table, rows, few).collect()
+    assert {(r["family"], r["params"]) for r in board} == {(f, json.dumps(d, sort_keys=True)) for f, s in few.items() for d in s}
+    best = {f: max(r["cv_auc"] for r in board if r["family"] == f) for f in few}
+    assert min(v for f, v in best.items() if f != "sampled_boosting") > 0.9
+
+
+def test_small_fits_agree_with_the_full_ones(spark, table):
+    """What a search task fits scores like the model fitted on the cluster."""
+    rows = search.labelled_rows(table, ["a", "b"], "churn", "k", limit=10_000)
+    train = assemble(table, ["a", "b"])
+    order = [r["k"] for r in table.collect()]
+    x = np.array([[r["a"], r["b"]] for r in table.collect()])
+    for penalty in ("l1", "l2"):
+        small = search._logistic(rows.x, rows.y, x, penalty, 0.1, True, 400)
+        full = churn_models._fit_logistic(train, penalty, 0.1, True, 400).transform(train).select("k", "probability_1").collect()
+        full = dict(map(tuple, full))
+        assert np.allclose(1 / (1 + np.exp(-small)), [full[k] for k in order], atol=2e-3)
+    model = boosting.fit_boosted(rows.x, rows.y, ["a", "b"], trees=20, depth=2)
+    scored = model.transform(table.repartition(3)).toPandas().set_index("k").loc[order]
+    margin, = model.trees.margins(boosting.binned(x, model.edges), [20])
+    assert np.allclose(scored["probability_1"], 1 / (1 + np.exp(-margin)))
 
 
 def test_fare_grids_score_every_setting(spark):
@@ -51,20 +99,23 @@ def test_fare_grids_score_every_setting(spark):
     assert fare_models.FOREST_GRID["numTrees"] == [100, 125]
 
 
-def test_selection_is_made_anew_when_a_table_folder_gains_rows(spark, tmp_path, monkeypatch):
-    made = []
-    monkeypatch.setattr(churn_models, "model_selection", lambda data: made.append(1) or spark.range(len(made)))
+def test_churn_reports_agree_and_follow_their_inputs(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(churn_models, "DRAWS", dict.fromkeys(churn_models.SPACES, 2))
     for name in ("bookings", "click_stream", "shoppers", "styles"):
-        spark.range(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    counts = [churn_models.chosen_model(spark, str(tmp_path), None).count() for _ in range(2)]
-    spark.range(2).write.mode("append").parquet(f"{tmp_path}/bookings.parquet")
-    assert [*counts, churn_models.chosen_model(spark, str(tmp_path), None).count()] == [1, 1, 2]
-
-
-def test_boosted_trees_report_the_deep_final_fit(spark, shoppers, monkeypatch):
-    data = SimpleNamespace(train=shoppers.train, test=shoppers.train, features=shoppers.features)
-    monkeypatch.setattr(churn_models, "ChurnData", lambda tables: data)
-    monkeypatch.setattr(churn_models, "family_report", lambda data, family: churn_models.deep_final_report(data).limit(0))
-    monkeypatch.setattr(churn_models, "DEEP_FINAL", churn_models.DEEP_FINAL | {"maxIter": 3})
-    row, = churn_models.churn_boosted_trees_job(spark, "").collect()
-    assert row["family"] == "gbt_deep_final" and row["test_auc"] == 1.0
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    cells = churn_models.churn_confusion_matrix_job(spark, str(tmp_path)).collect()
+    report = {(r["model"], r["label"]): r for r in churn_models.churn_classification_report_job(spark, str(tmp_path)).collect()}
+    curve = churn_models.churn_roc_curve_job(spark, str(tmp_path)).collect()
+    assert len(cells) == 20 and len(report) == 25
+    for cell in cells:
+        same = [c for c in cells if (c["model"], c["actual"]) == (cell["model"], cell["actual"])]
+        assert sum(c["n"] for c in same) == cell["n_actual"] == report[cell["model"], str(cell["actual"])]["support"]
+        if cell["actual"] == cell["predicted"]:
+            assert report[cell["model"], str(cell["actual"])]["recall"] == (cell["n"] / cell["n_actual"] if cell["n_actual"] else 0)
+    for model in churn_models.SPACES:
+        ends = [r for r in curve if r["model"] == model and r["threshold"] is not None]
+        last = min(ends, key=lambda r: r["threshold"])
+        assert (last["true_positives"], last["false_positives"]) == (last["positives"], last["negatives"])
+    folder = churn_models.ChurnData(churn_models.Tables(spark, str(tmp_path))).folder
+    spark.read.parquet(f"{sf0001}/bookings.parquet").limit(1).write.mode("append").parquet(f"{tmp_path}/bookings.parquet")
+    assert churn_models.ChurnData(churn_models.Tables(spark, str(tmp_path))).folder != folder

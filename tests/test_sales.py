@@ -11,6 +11,8 @@ CASES = [
     (sales.best_category_by_country_job, sales.BEST_CATEGORY_BY_COUNTRY_SQL),
     (sales.best_category_by_year_job, sales.BEST_CATEGORY_BY_YEAR_SQL),
     (sales.category_yoy_growth_job, sales.CATEGORY_YOY_GROWTH_SQL),
+    (sales.adjacent_year_growth_job, sales.ADJACENT_YEAR_GROWTH_SQL),
+    (sales.seven_month_revenue_job, sales.SEVEN_MONTH_REVENUE_SQL),
     (sales.category_year_pivot_job, sales.CATEGORY_YEAR_PIVOT_SQL),
     (sales.spend_by_customer_category_job, sales.SPEND_BY_CUSTOMER_CATEGORY_SQL),
     (sales.top_spender_by_country_job, sales.TOP_SPENDER_BY_COUNTRY_SQL),

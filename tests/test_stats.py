@@ -131,3 +131,10 @@ def test_one_answer_beside_a_null_counts(spark):
     df = spark.createDataFrame(rows, "auction_id string, experiment string, yes int, no int")
     got = experiment.conversion_by_arm(df).first()
     assert (got.users, got.successes, got.failures, got.rate) == (2, 1, 1, 0.5)
+
+
+def test_a_no_beside_a_null_yes_counts_in_both_arms(spark):
+    rows = [(f"{arm}{i}", arm, 1 if i < 20 else (None if i % 2 else 0), 0 if i < 20 else 1)
+            for arm in ("control", "exposed") for i in range(50)]
+    result = experiment.ab_test(spark.createDataFrame(rows, "auction_id string, experiment string, yes int, no int")).first()
+    assert (result["n_kept"], result["rate_control"], result["rate_exposed"], result["reject_null"]) == (100, 0.4, 0.4, False)
