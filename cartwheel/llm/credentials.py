@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import read_corpus
+from cartwheel.llm.common import free_name, read_corpus
 
 # Span kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
@@ -142,17 +142,18 @@ def find_credentials(docs: DataFrame, text_col: str = "text", out: str = "spans"
 
 def mask_credentials(docs: DataFrame, text_col: str = "text", mask: str = "[CREDENTIAL]") -> DataFrame:
     """Replace every credential span in the text by ``mask``; overlapping spans become one mask."""
-    spanned = find_credentials(docs, text_col, "_spans")
+    spans = free_name(docs, "_spans")
+    spanned = find_credentials(docs, text_col, spans)
     text = F.col(text_col)
     masked = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
         lambda done, s: F.struct(
             F.greatest(done["at"], s["end"]).alias("at"),
             F.when(s["start"] < done["at"], done["text"]).otherwise(
                 F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask))
             ).alias("text")),
         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    return spanned.select(*[F.when(F.size("_spans") > 0, masked).otherwise(text).alias(c) if c == text_col
+    return spanned.select(*[F.when(F.size(spans) > 0, masked).otherwise(text).alias(c) if c == text_col
                             else F.col(c) for c in docs.columns])
 
 

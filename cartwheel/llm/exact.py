@@ -11,7 +11,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import materialise, read_corpus
+from cartwheel.llm.common import free_name, materialise, read_corpus
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -93,9 +93,10 @@ def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """The rows that stay, with all their columns; fully repeated rows leave one."""
     stays = (find_equal_texts(docs, id_col, text_col, keep).where("kept")
              .select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha")))
-    keyed = docs.withColumn("_key", F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
-    match = keyed[id_col].eqNullSafe(stays["_id"]) & (keyed["_key"] == stays["_sha"])
-    return keyed.join(stays, match, "left_semi").dropDuplicates([id_col, "_key"]).drop("_key")
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
+    match = keyed[id_col].eqNullSafe(stays["_id"]) & (keyed[key] == stays["_sha"])
+    return keyed.join(stays, match, "left_semi").dropDuplicates([id_col, key]).drop(key)
 
 
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
