@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import materialise, read_corpus
+from cartwheel.llm.common import free_name, materialise, read_corpus
 from cartwheel.llm.credentials import mask_credentials
 from cartwheel.llm.exact import drop_equal_texts
 from cartwheel.llm.near import drop_near_duplicates
@@ -21,7 +21,8 @@ from cartwheel.llm.quality import score_quality, train_quality_model
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on all labels, rates below one half."""
     model = train_quality_model(docs, read_corpus(spark, tables, "labels"))
-    return score_quality(docs, model, out="_score").where("_score >= 0.5").select(docs.columns)
+    score = free_name(docs, "_score")
+    return score_quality(docs, model, out=score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
