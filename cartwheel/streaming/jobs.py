@@ -6,9 +6,7 @@ job over the same input resumes from its checkpoint and leaves the result unchan
 
 Repeated deliveries are dropped with ``dropDuplicates`` on the id alone, so no event is lost
 however late it (or its copy) arrives; the seen ids live in the RocksDB state store, spread
-over the state partitions. For a feed whose lateness is provably bounded, ``max_delay`` switches
-event dedup to (id, event time) under a watermark, which lets the store forget old ids — at
-the price of dropping anything later than the bound.
+over the state partitions.
 """
 
 from __future__ import annotations
@@ -28,21 +26,15 @@ EVENT_NAMES = ("CLICK", "HOMEPAGE", "ADD_TO_CART", "SCROLL", "ITEM_DETAIL", "SEA
 SOURCES = ("MOBILE", "WEB")
 
 
-def unique_event_stream(spark: SparkSession, path: str, max_delay: str | None,
-                        files: int | None = None) -> DataFrame:
-    events = read_stream(spark, path, SCHEMAS["click_stream"], files)
-    if max_delay is None:
-        return events.dropDuplicates(["event_id"])
-    # watermarks need a zoned timestamp; the session time zone is UTC
-    return (events.withColumn("_event_ts", F.col("event_time").cast("timestamp"))
-            .withWatermark("_event_ts", max_delay).dropDuplicates(["event_id", "_event_ts"]))
+def unique_event_stream(spark: SparkSession, path: str, files: int | None = None) -> DataFrame:
+    return read_stream(spark, path, SCHEMAS["click_stream"], files).dropDuplicates(["event_id"])
 
 
 def hourly_event_counts(spark: SparkSession, click_stream_path: str, out: str,
-                        max_delay: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Running distinct-event counts per (hour, event name); late events update their hour."""
     use_rocksdb_state(spark)
-    ev = unique_event_stream(spark, click_stream_path, max_delay, files_per_batch)
+    ev = unique_event_stream(spark, click_stream_path, files_per_batch)
     counts = (ev.where(F.col("event_name").isNotNull() & F.col("event_time").isNotNull())
               .groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start"), "event_name")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -52,10 +44,10 @@ def hourly_event_counts(spark: SparkSession, click_stream_path: str, out: str,
 
 
 def session_activity(spark: SparkSession, click_stream_path: str, out: str,
-                     max_delay: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Per session: first and last event time, distinct events, booking events and sources."""
     use_rocksdb_state(spark)
-    ev = unique_event_stream(spark, click_stream_path, max_delay, files_per_batch)
+    ev = unique_event_stream(spark, click_stream_path, files_per_batch)
     per = ev.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
         F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"),
         F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("event_name") == "BOOKING").alias("n_booking"),
