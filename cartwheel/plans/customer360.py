@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import floor_days, part_of_day, weekday
+from cartwheel.functions.expressions import elapsed_seconds, floor_days, part_of_day, weekday
+from cartwheel.operators.ranking import with_quantiles
 from cartwheel.operators.relational import drop_copies, keep_first, scalar, value_counts
 from cartwheel.session import result_dir
 from cartwheel.sources.tables import Tables
@@ -482,3 +483,39 @@ select year, customer_state, product_category, count(*) as n_orders,
        cast(rank() over (partition by year, customer_state order by count(*) desc) as integer) as rank
 from f group by year, customer_state, product_category
 """
+
+
+def review_response_time(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Hours between a review and its answer per product category: mean, range and exact quantiles.
+
+    The category is that of the order's last line; null where it is unknown. Repeated rows count once.
+    """
+    last = items.groupBy("order_id").agg(F.max_by("product_id", "order_item_id").alias("product_id"))
+    names = products.select("product_id", F.col("product_category_name_english").alias("product_category")).distinct()
+    hours = (reviews.distinct().join(last, "order_id", "left").join(names, "product_id", "left")
+             .select("product_category", (elapsed_seconds("review_creation_date", "review_answer_timestamp") / 3600).alias("hours")))
+    spread = hours.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("hours").alias("mean_hours"), F.min("hours").alias("min_hours"),
+        F.max("hours").alias("max_hours"))
+    quantiles = ["q1_hours", "median_hours", "q3_hours", "p90_hours"]
+    return with_quantiles(spread, hours, ["product_category"], "hours", [0.25, 0.5, 0.75, 0.9], quantiles).select(
+        "product_category", "n_reviews", "mean_hours", "min_hours", *quantiles, "max_hours")
+
+
+REVIEW_RESPONSE_TIME_SQL = """
+with l as (select order_id, arg_max(product_id, order_item_id) as product_id from mp_order_items group by 1),
+h as (select product_category_name_english as product_category,
+             epoch_us(review_answer_timestamp - review_creation_date) / 3.6e9 as hours
+      from (select distinct * from mp_reviews) left join l using (order_id)
+      left join (select distinct product_id, product_category_name_english from mp_products) using (product_id))
+select product_category, count(*) as n_reviews, avg(hours) as mean_hours, min(hours) as min_hours,
+       quantile_cont(hours, 0.25) as q1_hours, quantile_cont(hours, 0.5) as median_hours,
+       quantile_cont(hours, 0.75) as q3_hours, quantile_cont(hours, 0.9) as p90_hours, max(hours) as max_hours
+from h group by 1
+"""
+
+
+def review_response_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """How long answers to reviews take, per product category."""
+    t = Tables(spark, root)
+    return review_response_time(t.mp_reviews, t.mp_order_items, t.mp_products)

@@ -831,3 +831,54 @@ def sales_by_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales per home region and year, provinces grouped by the stand-in mapping."""
     t = Tables(spark, root)
     return sales_by_region(t.bookings, t.shoppers, numbered_regions(t.shoppers))
+
+
+FUNNEL = ["HOMEPAGE", "ITEM_DETAIL", "ADD_TO_CART", "BOOKING"]
+
+
+def booking_funnel(click_stream: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
+    """Sessions per month that reach each step in order, with their share of the step before and of the first.
+
+    A session reaches a step at its earliest such event that is not before the step ahead of it, and
+    counts in the month of its first step. Minima need no removal of repeated events, and a session
+    with very many events is one row once it is reduced.
+    """
+    events = click_stream.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull())
+    reached = None
+    for i, name in enumerate(steps):
+        step = events.where(F.col("event_name") == name).select("session_id", "event_time")
+        if reached is not None:
+            step = (step.join(reached.select("session_id", f"t{i - 1}"), "session_id")
+                    .where(F.col("event_time") >= F.col(f"t{i - 1}")))
+        step = step.groupBy("session_id").agg(F.min("event_time").alias(f"t{i}"))
+        reached = step if reached is None else reached.join(step, "session_id", "left")
+    counts = reached.groupBy(F.to_date(F.date_trunc("month", "t0")).alias("month")).agg(
+        *[F.count(f"t{i}").alias(f"n{i}") for i in range(len(steps))])
+    rows = [F.struct(F.lit(i + 1).alias("step"), F.lit(name).alias("event_name"), F.col(f"n{i}").alias("sessions"),
+                     (F.try_divide(f"n{i}", f"n{i - 1}") if i else F.lit(None).cast("double")).alias("step_rate"),
+                     F.try_divide(f"n{i}", "n0").alias("total_rate")) for i, name in enumerate(steps)]
+    return counts.select("month", F.inline(F.array(*rows)))
+
+
+BOOKING_FUNNEL_SQL = """
+with a as (select session_id, min(event_time) as t from click_stream where event_name = 'HOMEPAGE' group by 1),
+b as (select session_id, min(event_time) as t from click_stream join a using (session_id)
+      where event_name = 'ITEM_DETAIL' and event_time >= a.t group by 1),
+c as (select session_id, min(event_time) as t from click_stream join b using (session_id)
+      where event_name = 'ADD_TO_CART' and event_time >= b.t group by 1),
+d as (select session_id, min(event_time) as t from click_stream join c using (session_id)
+      where event_name = 'BOOKING' and event_time >= c.t group by 1),
+m as (select cast(date_trunc('month', a.t) as date) as month, count(*) as n1, count(b.t) as n2, count(c.t) as n3,
+             count(d.t) as n4
+      from a left join b using (session_id) left join c using (session_id) left join d using (session_id)
+      where session_id is not null group by 1)
+select month, 1 as step, 'HOMEPAGE' as event_name, n1 as sessions, null as step_rate, n1 / n1 as total_rate from m
+union all select month, 2, 'ITEM_DETAIL', n2, n2 / n1, n2 / n1 from m
+union all select month, 3, 'ADD_TO_CART', n3, n3 / nullif(n2, 0), n3 / n1 from m
+union all select month, 4, 'BOOKING', n4, n4 / nullif(n3, 0), n4 / n1 from m
+"""
+
+
+def booking_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sessions from homepage to booking, step by step."""
+    return booking_funnel(Tables(spark, root).click_stream)

@@ -15,6 +15,7 @@ CASES = [
     (c360.score_growth_job, c360.SCORE_GROWTH_SQL),
     (c360.payment_mix_job, c360.PAYMENT_MIX_SQL),
     (c360.category_ranking_job, c360.CATEGORY_RANKING_SQL),
+    (c360.review_response_time_job, c360.REVIEW_RESPONSE_TIME_SQL),
     (c360.category_growth_job, c360.CATEGORY_GROWTH_SQL),
 ]
 

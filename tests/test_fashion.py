@@ -23,6 +23,7 @@ CASES = [
     (fashion.keyword_affinity_job, fashion.KEYWORD_AFFINITY_SQL),
     (fashion.successful_booking_lines_job, fashion.SUCCESSFUL_BOOKING_LINES_SQL),
     (fashion.sales_by_region_job, fashion.SALES_BY_REGION_SQL),
+    (fashion.booking_funnel_job, fashion.BOOKING_FUNNEL_SQL),
     (fashion.cohort_retention_job, fashion.COHORT_RETENTION_SQL),
 ]
 
