@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +22,39 @@ DEPTH = 5        # bytes of context
 EDGE = 0xFF      # before the first byte and after the last one; never part of UTF-8
 CHUNK_BYTES = 24 << 20  # text that one task scores together
 SUBTREE_KEYS = 200_000  # contexts weighed together, about; those after the same two bytes always are
-SLICE = 1 << 20  # bytes turned into context keys at a time
+SLICE = 1 << 20  # bytes turned into context keys or words at a time
 
 
 # -- keys ----------------------------------------------------------------------------------
 # A context key packs the preceding bytes, nearest first, and the byte itself in a positive
 # integer, so contexts that share a suffix are neighbours. Words are negative hashes.
 
-def _context_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all bytes and end marks of the texts, and where each text starts."""
-    edge = bytes([EDGE])
-    raw = np.frombuffer(b"".join([edge * DEPTH + t + edge for t in texts]), np.uint8).astype(np.int64)
+def _parts(texts: list[bytes]):
+    """Lists of (text number, ``DEPTH`` bytes of context and the bytes to code), about ``SLICE`` long.
+
+    A long text is cut into several parts, each with the bytes before it as context.
+    """
+    edge, found, size = bytes([EDGE]), [], 0
+    for i, text in enumerate(texts):
+        framed = edge * DEPTH + text + edge
+        for start in range(0, len(text) + 1, SLICE):
+            found.append((i, framed[start:start + DEPTH + SLICE]))
+            size += len(found[-1][1])
+            if size > SLICE:
+                yield found
+                found, size = [], 0
+    if found:
+        yield found
+
+
+def _context_keys(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all coded bytes of the parts, and where each part starts."""
+    raw = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
     keys = raw[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
         keys |= raw[DEPTH - back:len(raw) - back] << (8 * (DEPTH + 1 - back))
-    lengths = np.array([len(t) + 1 for t in texts])
-    # positions whose context reaches over a text's start belong to the padding between texts
+    lengths = np.array([len(p) - DEPTH for p in parts])
+    # positions whose context reaches over a part's start belong to the context of the next part
     starts = np.cumsum(lengths + DEPTH) - (lengths + DEPTH)
     keep = np.ones(len(keys), dtype=bool)
     for pad in range(DEPTH):
@@ -70,31 +88,46 @@ def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return k[first], np.add.reduceat(n, first)
 
 
-def _word_counts(texts: list[bytes], training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the distinct words and end marks, with their counts in the training texts."""
-    keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+def _sums(found) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of many (keys, counts) with the sums of their counts.
+
+    What waits to be added never outgrows the sums so far by more than one item, so memory
+    follows the distinct keys and not all that were found.
+    """
+    keys, counts, waiting = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    for key, count in found:
+        keys.append(key)
+        counts.append(count)
+        waiting += len(key)
+        if waiting > len(keys[0]):
+            k, n = _added(keys, counts)
+            keys, counts, waiting = [k], [n], 0
+    return _added(keys, counts) if waiting else (keys[0], counts[0])
+
+
+def _words_found(texts: list[bytes], training: np.ndarray):
+    """Keys of the words and end marks of each slice, with their counts in the training texts."""
     for s in _slices(texts):
         words = Counter()
         for text, train in zip(texts[s], training[s]):
             found = text.lower().split()
             found.append(b"")
             words.update(found if train else dict.fromkeys(found, 0))
-        keys.append(np.fromiter(map(_word_key, words), np.int64, len(words)))
-        counts.append(np.fromiter(words.values(), np.int64, len(words)))
-    return _added(keys, counts)
+        yield np.fromiter(map(_word_key, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))
+
+
+def _contexts_found(texts: list[bytes], training: np.ndarray):
+    """Keys of the contexts of each slice, with their counts in the training texts."""
+    for train in (True, False):
+        for parts in _parts([t for t, chosen in zip(texts, training) if chosen == train]):
+            k, n = np.unique(_context_keys([part for _, part in parts])[0], return_counts=True)
+            yield k, n * train
 
 
 def _count_keys(group: pa.Table) -> pa.Table:
     """Distinct words and contexts of one chunk with their counts in its training texts."""
     texts, training = _raw(group), group.column("training").to_numpy()
-    keys, counts = ([part] for part in _word_counts(texts, training))
-    for part in (True, False):
-        chosen = [t for t, train in zip(texts, training) if train == part]
-        for s in _slices(chosen):
-            k, n = np.unique(_context_keys(chosen[s])[0], return_counts=True)
-            keys.append(k)
-            counts.append(n * part)
-    k, n = _added(keys, counts)
+    k, n = _sums(chain(_words_found(texts, training), _contexts_found(texts, training)))
     chunk = group.column("chunk")[0].as_py()
     return pa.table({"chunk": np.full(len(k), chunk, np.int32), "key": k, "n": n})
 
@@ -205,14 +238,16 @@ def _score_texts(tokens: int, vocabulary: int):
         order = np.argsort(key)
         key, value = key[order], value[order]
         texts = _raw(group)
-        word_key, word_count = _word_counts(texts, group.column("training").to_numpy())
+        word_key, word_count = _sums(_words_found(texts, group.column("training").to_numpy()))
         answered = np.searchsorted(word_key, key[:np.searchsorted(key, 0)])
         word_count[answered] = value[:len(answered)]
         base = np.log10((word_count + 1) / (tokens + vocabulary + 1))
-        columns = [[], [], [], []]
+        score = np.zeros(len(texts))
+        for parts in _parts(texts):
+            keys, starts = _context_keys([part for _, part in parts])
+            np.add.at(score, [i for i, _ in parts], np.add.reduceat(value[np.searchsorted(key, keys)], starts))
+        columns = [[], [], []]
         for s in _slices(texts):
-            keys, starts = _context_keys(texts[s])
-            columns[0].append(np.add.reduceat(value[np.searchsorted(key, keys)], starts))
             found = [text.lower().split() for text in texts[s]]
             distinct = {word: i for i, word in enumerate({b"", *(w for words in found for w in words)})}
             place = np.searchsorted(word_key, np.fromiter(map(_word_key, distinct), np.int64, len(distinct)))
@@ -221,10 +256,10 @@ def _score_texts(tokens: int, vocabulary: int):
                 words.append(b"")
             of = place[np.fromiter((distinct[w] for words in found for w in words), np.int64, lengths.sum())]
             starts = np.cumsum(lengths) - lengths
-            columns[1].append(np.add.reduceat(base[of], starts))
-            columns[2].append(np.add.reduceat((word_count[of] > 0).astype(np.int64), starts))
-            columns[3].append(lengths)
-        score, base_score, n_known, n_tokens = (np.concatenate(c) for c in columns)
+            columns[0].append(np.add.reduceat(base[of], starts))
+            columns[1].append(np.add.reduceat((word_count[of] > 0).astype(np.int64), starts))
+            columns[2].append(lengths)
+        base_score, n_known, n_tokens = (np.concatenate(c) for c in columns)
         return pa.table({"id": group.column("id"), "training": group.column("training"), "n_tokens": n_tokens,
                          "n_known": n_known, "base_score": base_score, "score": score,
                          "n_bytes": pa.array([len(t) for t in texts], pa.int64())})
