@@ -28,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The split pattern that goes with the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG = 64            # bytes from which a word is merged by ENCODE_LONG
-WORDS = 50_000       # words in one recursive query
+LONG = 512           # bytes from which a word is merged by ENCODE_LONG
+ROWS = 8_000_000     # rows that the steps of one recursive query may leave
 TOKENS = 1_000_000   # tokens in one decoding query
 REMEMBERED = 300_000  # encoded words kept by a task
 
@@ -108,6 +108,24 @@ def _connect(spill: str, **tables: pa.Table) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _batches(words: list[str]):
+    """Cut words, sorted by length, into lists for one recursive query each.
+
+    A step may merge a single pair of a word, so a word leaves up to its squared length in rows
+    over all steps. A list holds up to ``ROWS`` of them, or one word.
+    """
+    batch, rows = [], 0
+    for word in words:
+        size = len(word.encode()) ** 2
+        if batch and rows + size > ROWS:
+            yield batch
+            batch, rows = [], 0
+        batch.append(word)
+        rows += size
+    if batch:
+        yield batch
+
+
 class _Encoder:
     """Encodes texts with one connection and remembers words it has seen."""
 
@@ -151,10 +169,9 @@ class _Encoder:
         words = sorted({piece for pieces in cut.values() for piece in pieces}, key=len)
         long = next((i for i, w in enumerate(words) if len(w.encode()) >= LONG), len(words))
         ids: dict[str, bytes] = {}
-        for start in range(0, long, WORDS):
-            ids |= self.merge(words[start:min(long, start + WORDS)], ENCODE)
-        for word in words[long:]:
-            ids |= self.merge([word], ENCODE_LONG)
+        for query, chosen in ((ENCODE, words[:long]), (ENCODE_LONG, words[long:])):
+            for batch in _batches(chosen):
+                ids |= self.merge(batch, query)
         for part, pieces in cut.items():
             self.known[part] = b"".join([ids[p] for p in pieces])
 
