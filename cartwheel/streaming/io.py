@@ -85,19 +85,15 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], partition_
     """Append rows of ``batch`` whose key is not in the table at ``path`` (insert-if-absent).
 
     Rows sharing a key inside the batch are copies, so one is kept. When the table is
-    partitioned, only the partitions present in the batch are read back for the check, that of
-    null values included. Their values, one row per partition, come to the driver, so that the
-    other folders are never listed as input.
+    partitioned, only the partitions present in the batch are read back for the check.
     """
     spark = batch.sparkSession
     new = batch.dropDuplicates(list(keys))
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
-        touched = batch.select(*partition_by).distinct().collect() if partition_by else []
-        for column in partition_by:
-            values = {row[column] for row in touched}
-            present = F.col(column).isin([v for v in values if v is not None])
-            stored = stored.where(present | F.col(column).isNull() if None in values else present)
+        if partition_by:
+            touched = new.select(*partition_by).distinct()
+            stored = stored.join(touched, list(partition_by), "left_semi")
         new = new.join(stored.select(*keys), list(keys), "left_anti")
     if partition_by:
         # adaptive rebalance: few files per partition value, and a hot value is split

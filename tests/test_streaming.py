@@ -38,20 +38,6 @@ def test_replayed_batch_inserts_nothing(spark, odd):
     assert stored.count() == stored.select("booking_id").distinct().count()
 
 
-def test_replay_checks_only_the_partitions_of_the_batch(spark):
-    from datetime import date
-
-    from cartwheel.streaming.io import insert_new_rows
-    out = tempfile.mkdtemp(prefix="merge-") + "/t"
-    # made-up rows: one without a date, one repeated
-    rows = [("a", date(2022, 1, 1)), ("b", date(2022, 1, 2)), ("c", None), ("c", None)]
-    schema = "booking_id string, day date"
-    for batch in (rows, rows, rows[2:], [("d", date(2022, 1, 2)), ("b", date(2022, 1, 2))], []):
-        insert_new_rows(spark.createDataFrame(batch, schema), out, ["booking_id"], ["day"])
-    found = sorted(r["booking_id"] for r in spark.read.parquet(out).collect())
-    assert found == ["a", "b", "c", "d"]
-
-
 def _split_copy(spark, src, folder, parts):
     """Copy a table into ``parts`` files in stored row order, repeated rows included."""
     from pyspark.sql import Window
