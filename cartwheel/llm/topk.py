@@ -14,8 +14,9 @@ from cartwheel.llm.common import materialise, read_corpus
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK = 4096    # candidates whose lists are read together
+BLOCK = 4096    # vectors that travel together; candidates whose lists are read together
 QUERIES = 256   # queries answered together
+PARTS = 8192    # most tasks for the pairs of blocks
 EXACT = 2.0**53  # doubles hold integers below this exactly
 
 
@@ -35,37 +36,43 @@ def search_block(q: np.ndarray, q_ids: np.ndarray, x: np.ndarray, x_ids: np.ndar
     adds its true part to both bounds; elsewhere its part lies between the list's far end and the
     value last read. Candidates whose upper bound stays below the k-th best lower bound cannot
     qualify; when few are left, or the lists are read through, their scores are resolved.
-    Returns positions in ``q`` and ``x`` with scores; equal scores go to smaller ids.
+    What the lists show at a depth is worked out once and serves all queries.
+    Yields positions in ``q`` and ``x`` with scores; equal scores go to smaller ids.
     """
     n = len(x)
-    order = np.sort(x, axis=0).astype(float)
-    low, high = order[0], order[-1]
-    up, down, values = np.maximum(q, 0).astype(float), np.minimum(q, 0).astype(float), x.astype(float)
-    own = q_ids[:, None] == x_ids[None, :]
-    open_queries, found = np.arange(len(q)), []
-    depth = n // 2
-    while len(open_queries):
+    values, order = x.astype(float), np.sort(x, axis=0).astype(float)
+    signed = np.hstack([np.maximum(q, 0), np.minimum(q, 0)]).astype(float)
+    open_queries = np.arange(len(q))
+    for depth in (n - n // 8, n - n // 32, n):
         if depth < n:
             top, bottom = order[n - 1 - depth], order[depth]
             read_down, read_up = values >= top, values <= bottom
-            p, m = up[open_queries], down[open_queries]
-            upper = p @ np.where(read_down, values, top).T + m @ np.where(read_up, values, bottom).T
-            lower = p @ np.where(read_down, values, low).T + m @ np.where(read_up, values, high).T
-            lower[own[open_queries]] = -np.inf
-            kth = np.partition(lower, -k, axis=1)[:, -k] if n > k else np.full(len(lower), -np.inf)
-            slack = 1e-9 * np.abs(upper) + 0.5  # scores are integers, so rounding cannot drop one
-            alive = (upper + slack >= kth[:, None]) & ~own[open_queries]
-            done = alive.sum(axis=1) <= max(16 * k, n // 16)
-        else:
-            alive, done = ~own[open_queries], np.ones(len(open_queries), dtype=bool)
-        for row in np.flatnonzero(done):
-            i, left = open_queries[row], np.flatnonzero(alive[row])
-            score = _scores(q[i:i + 1], x[left])[0]
-            best = np.lexsort((x_ids[left], -score))[:k]
-            found.append((np.full(len(best), i), left[best], score[best]))
-        open_queries = open_queries[~done]
-        depth += max(1, (n - depth) // 2) if depth < n - n // 16 else n
-    return [np.concatenate(part) for part in zip(*found)] if found else [np.empty(0, np.int64)] * 3
+            most = np.hstack([np.where(read_down, values, top), np.where(read_up, values, bottom)]).T
+            least = np.hstack([np.where(read_down, values, order[0]), np.where(read_up, values, order[-1])]).T
+        left = []
+        for start in range(0, len(open_queries), QUERIES):
+            some = open_queries[start:start + QUERIES]
+            own = q_ids[some][:, None] == x_ids[None, :]
+            if depth < n:
+                upper, lower = signed[some] @ most, signed[some] @ least
+                lower[own] = -np.inf
+                kth = np.partition(lower, -k, axis=1)[:, -k] if n > k else np.full(len(some), -np.inf)
+                # scores are integers, so rounding cannot drop one
+                alive = (upper + (1e-9 * np.abs(upper) + 0.5) >= kth[:, None]) & ~own
+                done = alive.sum(axis=1) <= max(16 * k, n // 16)
+                row, at = np.nonzero(alive & done[:, None])
+                score = (q[some[row]] * x[at]).sum(axis=1)
+                left.append(some[~done])
+            else:
+                row, at = np.nonzero(~own)
+                score = _scores(q[some], x)[row, at]
+            ranked = np.lexsort((x_ids[at], -score, row))
+            place = np.arange(len(row)) - np.searchsorted(row, row)  # ``row`` is in order before and after
+            best = ranked[place < k]
+            yield some[row[best]], at[best], score[best]
+        open_queries = np.concatenate(left) if left else open_queries[:0]
+        if not len(open_queries):
+            break
 
 
 def _matrix(batch: pa.RecordBatch, ids: str, vectors: str, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,25 +80,19 @@ def _matrix(batch: pa.RecordBatch, ids: str, vectors: str, row: int) -> tuple[np
     return keys, np.frombuffer(batch.column(vectors)[row].as_py(), np.int64).reshape(len(keys), -1)
 
 
-def _pack(batches):
-    """One row per block: its ids and its vectors as packed integers, split by vector length."""
-    for batch in batches:
-        for group in batch.to_pylist():
-            by_length: dict[int, list] = {}
-            for item in sorted(group["items"], key=lambda r: r["id"]):
-                by_length.setdefault(len(item["v"]), []).append(item)
-            for size, items in by_length.items():
-                yield pa.RecordBatch.from_pylist([{
-                    "block": group["block"], "size": size, "ids": np.array([r["id"] for r in items], np.int64).tobytes(),
-                    "vectors": np.array([r["v"] for r in items], np.int64).tobytes()}],
-                    pa.schema([("block", pa.int64()), ("size", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary())]))
+def _pack(table: pa.Table) -> pa.Table:
+    """One row for a block: its ids in order and its vectors, all of one length, as packed integers."""
+    ids = table.column("id").to_numpy()
+    order = np.argsort(ids)
+    values = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+    return pa.table({"block": table.column("block")[:1], "size": table.column("size")[:1],
+                     "ids": pa.array([ids[order].tobytes()], pa.binary()), "vectors": pa.array([values[order].tobytes()], pa.binary())})
 
 
-def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    count = max(1, -(-vectors.count() // rows))
-    block = F.pmod(F.xxhash64("id"), F.lit(count))
-    return (vectors.groupBy(block.alias("block")).agg(F.collect_list(F.struct("id", "v")).alias("items"))
-            .mapInArrow(_pack, "block long, size int, ids binary, vectors binary"))
+def _blocks(vectors: DataFrame) -> DataFrame:
+    count = max(1, -(-vectors.count() // BLOCK))
+    return (vectors.select(F.pmod(F.xxhash64("id"), F.lit(count)).cast("long").alias("block"), F.size("v").alias("size"), "id", "v")
+            .groupBy("block", "size").applyInArrow(_pack, "block long, size int, ids binary, vectors binary"))
 
 
 def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -99,8 +100,9 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5, id_col:
     """The ``k`` candidates with the highest inner product for every query, exactly.
 
     Components x become the integers floor(``scale`` * x), with x as a double. Both sides are
-    packed into blocks of bounded size; every query block meets every candidate block once, in
-    tasks of its own, and gives back ``k`` rows per query, which are then ranked together.
+    packed into blocks of bounded size; every query block meets every candidate block once. The
+    pairs are dealt over many tasks, so no task or broadcast holds a whole side. Each gives back
+    ``k`` rows per query, which are then ranked together.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; equal scores go to the
     smaller id. A query never finds its own id. Vectors that are null, empty or hold a null, NaN
@@ -115,25 +117,29 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5, id_col:
                         F.transform(x, lambda c: F.floor(c * scale).cast("long")).alias("v"))
                 .groupBy("id").agg(F.min("v").alias("v")))
 
-    asked = materialise(_blocks(usable(queries), QUERIES), "query-blocks").withColumnsRenamed(
+    asked = materialise(_blocks(usable(queries)), "query-blocks").withColumnsRenamed(
         {"ids": "q_ids", "vectors": "q_vectors", "block": "q_block"})
-    given = materialise(_blocks(usable(candidates), BLOCK), "candidate-blocks")
+    given = materialise(_blocks(usable(candidates)), "candidate-blocks")
 
     def search(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 q_ids, q = _matrix(batch, "q_ids", "q_vectors", row)
                 x_ids, x = _matrix(batch, "ids", "vectors", row)
-                i, j, score = search_block(q, q_ids, x, x_ids, k)
-                yield pa.RecordBatch.from_arrays([pa.array(q_ids[i]), pa.array(x_ids[j]), pa.array(score)],
-                                                 ["query_id", "vec_id", "score"])
+                for i, j, score in search_block(q, q_ids, x, x_ids, k):
+                    yield pa.RecordBatch.from_arrays([pa.array(q_ids[i]), pa.array(x_ids[j]), pa.array(score)],
+                                                     ["query_id", "vec_id", "score"])
 
-    # A pair of blocks is the join key, so pairs spread evenly however few blocks a side has.
-    def all_of(blocks: DataFrame, column: str):
-        last = blocks.agg(F.max(column)).first()[0]
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last or 0).cast("long"))).alias(column)
+    # A pair of blocks is the join key, so pairs spread evenly however few blocks a side has. Each side is
+    # repeated for every block of the other: small files would make Spark broadcast it, hence the merge join.
+    pair = ["q_block", "block", "size"]
+    q_blocks, blocks = [(side.agg(F.max(column)).first()[0] or 0) + 1 for side, column in ((asked, "q_block"), (given, "block"))]
+    parts = min(PARTS, q_blocks * blocks)
 
-    best = (given.select("*", all_of(asked, "q_block")).join(asked.select("*", all_of(given, "block")), ["q_block", "block", "size"])
+    def dealt(side: DataFrame, column: str, count: int) -> DataFrame:
+        return side.withColumn(column, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))).repartition(parts, *pair)
+
+    best = (dealt(given, "q_block", q_blocks).join(dealt(asked, "block", blocks).hint("merge"), pair)
             .select("q_ids", "q_vectors", "ids", "vectors")
             .mapInArrow(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
