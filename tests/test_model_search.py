@@ -2,13 +2,14 @@
 
 import json
 import math
+import random
 
 import numpy as np
 import pytest
 
 from cartwheel.ml import boosting, search
 from cartwheel.ml.features import assemble
-from cartwheel.ml.tuning import random_draws
+from cartwheel.ml.tuning import grid, random_draws
 from cartwheel.plans import churn_models, fare_models
 
 
@@ -72,6 +73,14 @@ def test_every_drawn_setting_is_scored(table):
     assert min(v for f, v in best.items() if f != "sampled_boosting") > 0.9
 
 
+def test_draws_do_not_build_the_whole_grid():
+    small = {"a": [1, 2, 3], "b": ["x", "y"], "c": [0.5, 1.0, 2.0, 4.0]}
+    assert random_draws(small, 9, seed=3) == random.Random(3).sample(grid(small), 9)
+    assert len(random_draws(small, 99)) == 24
+    huge = {f"p{i}": list(range(10)) for i in range(15)}  # far more combinations than memory holds
+    assert len({json.dumps(d) for d in random_draws(huge, 50)}) == 50
+
+
 def test_small_fits_agree_with_the_full_ones(spark, table):
     """What a search task fits scores like the model fitted on the cluster."""
     rows = search.labelled_rows(table, ["a", "b"], "churn", "k", limit=10_000)
