@@ -9,6 +9,7 @@ import pytest
 
 from cartwheel.ml import boosting, search
 from cartwheel.ml.features import assemble
+from cartwheel.ml.forest import Forest, predict_forests
 from cartwheel.ml.tuning import grid, random_draws
 from cartwheel.plans import churn_models, fare_models
 
@@ -108,6 +109,35 @@ def test_fare_grids_score_every_setting(spark):
     assert fare_models.FOREST_GRID["numTrees"] == [100, 125]
 
 
+@pytest.fixture(scope="module")
+def parted(spark):
+    """Made-up rows in two parts; the price follows a and b."""
+    rng = np.random.default_rng(8)
+    rows = [(i, i % 2, float(a), float(b), float(c), float(100 * a + 7 * b)) for i, (a, b, c) in enumerate(rng.integers(0, 9, (600, 3)))]
+    return assemble(spark.createDataFrame(rows, "k long, part int, a double, b double, c double, price double"), ["a", "b", "c"])
+
+
+def test_forests_do_not_depend_on_where_nodes_are_split(parted):
+    forests = [Forest((2, 3), (2, 40), leaf, 2, (1 - f,), (f,), 4 * i) for i, leaf in enumerate((1, 5)) for f in (0, 1)]
+
+    def found(df, **limits):
+        rows = predict_forests(df, forests, "price", "part", "k", **limits).collect()
+        return sorted((r["part"], r["price"], *np.round(r["predictions"], 6)) for r in rows)
+
+    whole = found(parted)
+    assert len(whole) == 600 and len(whole[0]) == 2 + 8
+    assert found(parted.repartition(5), task_rows=60) == whole  # no task takes a node of more than 60 rows
+    assert found(parted, task_rows=1) == whole
+
+
+def test_forests_learn_and_keep_their_least_sizes(parted):
+    every = Forest((30,), (2, 601), 1, 3, (0,), (0, 1))
+    rows = predict_forests(parted, [every], "price", "part", "k").collect()
+    price, deep, flat = (np.array(v) for v in zip(*[(r["price"], *r["predictions"]) for r in rows]))
+    assert np.sqrt(np.mean((price - deep) ** 2)) < 0.1 * price.std()
+    assert np.ptp(flat) < 1e-6 and abs(flat[0] - price.mean()) < 0.2 * price.std()  # the root is never split
+
+
 def test_churn_reports_agree_and_follow_their_inputs(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(churn_models, "DRAWS", dict.fromkeys(churn_models.SPACES, 2))
     for name in ("bookings", "click_stream", "shoppers", "styles"):
