@@ -118,7 +118,7 @@ def parted(spark):
 
 
 def test_forests_do_not_depend_on_where_nodes_are_split(parted):
-    forests = [Forest((2, 3), (2, 40), leaf, 2, (1 - f,), (f,), 4 * i) for i, leaf in enumerate((1, 5)) for f in (0, 1)]
+    forests = [Forest((2, 3), (2, 40), (1, 5), 2, (1 - f,), (f,)) for f in (0, 1)]
 
     def found(df, **limits):
         rows = predict_forests(df, forests, "price", "part", "k", **limits).collect()
@@ -131,7 +131,7 @@ def test_forests_do_not_depend_on_where_nodes_are_split(parted):
 
 
 def test_forests_learn_and_keep_their_least_sizes(parted):
-    every = Forest((30,), (2, 601), 1, 3, (0,), (0, 1))
+    every = Forest((30,), (2, 601), (1,), 3, (0,), (0, 1))
     rows = predict_forests(parted, [every], "price", "part", "k").collect()
     price, deep, flat = (np.array(v) for v in zip(*[(r["price"], *r["predictions"]) for r in rows]))
     assert np.sqrt(np.mean((price - deep) ** 2)) < 0.1 * price.std()
