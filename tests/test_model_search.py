@@ -138,6 +138,19 @@ def test_forests_learn_and_keep_their_least_sizes(parted):
     assert np.ptp(flat) < 1e-6 and abs(flat[0] - price.mean()) < 0.2 * price.std()  # the root is never split
 
 
+def test_single_trees_keep_their_least_sizes(spark):
+    rows = [(i, "train", float(i), 10.0 if i else 1000.0) for i in range(20)]
+    framed = assemble(spark.createDataFrame(rows, "row_index long, split string, a double, price double"), ["a"])
+
+    def found(least_split, least_leaf):
+        params = {"maxDepth": 1, "minSplit": least_split, "minLeaf": least_leaf}
+        return {(r["price"], round(r["prediction"], 6)) for r in fare_models._tree.predict(framed, params).collect()}
+
+    assert found(20, 1) == {(1000.0, 1000.0), (10.0, 10.0)}  # a node of 20 rows may have a leaf of one
+    assert found(20, 2) == {(1000.0, 505.0), (10.0, 505.0), (10.0, 10.0)}
+    assert found(21, 1) == {(1000.0, 59.5), (10.0, 59.5)}
+
+
 def test_churn_reports_agree_and_follow_their_inputs(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(churn_models, "DRAWS", dict.fromkeys(churn_models.SPACES, 2))
     for name in ("bookings", "click_stream", "shoppers", "styles"):
