@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.ml import metrics
 from cartwheel.ml.metrics import classification_report, regression_metrics, roc_auc
-from cartwheel.ml.mlp import fit_mlp
+from cartwheel.ml.mlp import _Adam, _forward, _init, fit_mlp
 from cartwheel.ml.naive_bayes import fit_gaussian_nb
 from cartwheel.ml.tuning import grid, random_draws, with_folds
 from cartwheel.operators import ranking
@@ -109,3 +109,21 @@ def test_auc_with_few_buckets_and_groups_matches_pairs(spark):
         neg = [s for gg, y, s in rows if gg == g and y == 0]
         want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos, neg)) / (len(pos) * len(neg))
         assert abs(got[g] - want) < 1e-12
+
+
+def test_a_network_step_moves_every_weight_against_its_gradient():
+    rng = np.random.default_rng(3)
+    x, y, before = rng.normal(size=(16, 2)), rng.normal(size=16), _init([2, 4, 1], 5)
+    kept, fit = [v.copy() for layer in before for v in layer], _Adam(before)
+    fit.learn(x, y, 0.01, 16, 0)
+    assert all(np.array_equal(a, b) for a, b in zip(kept, (v for layer in before for v in layer)))
+    for layer, changed in zip(before, fit.params):
+        for value, new in zip(layer, changed):
+            for at in np.ndindex(value.shape):
+                losses, held = [], value[at]
+                for value[at] in (held + 1e-5, held - 1e-5):
+                    losses.append(np.mean((_forward(before, x)[-1][:, 0] - y) ** 2))
+                value[at] = held
+                gradient = (losses[0] - losses[1]) / 2e-5
+                if abs(gradient) > 1e-3:  # the first step is as long as the rate, whatever the slope
+                    assert np.isclose(new[at] - held, -0.01 * np.sign(gradient), rtol=1e-3)
